@@ -19,6 +19,7 @@ from wordloom.functions import scores as S
 from wordloom.operators import ngrams as G
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.ranking import ordinal_within_groups
+from wordloom.session import shared_dir
 
 DEFAULT_K = 100
 DEFAULT_SCORE_K = 99
@@ -150,13 +151,28 @@ def select_collocations(scored: DataFrame, min_npmi: float, min_rel_npmi: float,
             .orderBy(*collocation_order()))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage, for a result that several later stages read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def extract_collocations(lines: DataFrame, stop_words: DataFrame, min_npmi: float,
                          min_rel_npmi: float, lang: str = G.DEFAULT_LANG,
                          k: int | None = None, ranking: str = "pairs",
-                         value_col: str = "value") -> DataFrame:
-    """The whole collocation job as one lazy plan: raw lines to the
-    strongest pairs of each decade (decade, w1, w2, npmi, rel_npmi, rank)."""
-    scored = score_counts(count_lines(lines, stop_words, lang, value_col))
+                         value_col: str = "value", checkpoint_counts: bool = True) -> DataFrame:
+    """The whole collocation job: raw lines to the strongest pairs of each
+    decade (decade, w1, w2, npmi, rel_npmi, rank).
+
+    Pair counts feed word counts, totals and the scores; with
+    ``checkpoint_counts`` they are computed once into the shared checkpoint
+    folder (one scan of the lines), and everything after them is one lazy
+    plan over that much smaller table."""
+    counts = count_lines(lines, stop_words, lang, value_col)
+    if checkpoint_counts:
+        counts = materialize(counts)
+    scored = score_counts(counts)
     return select_collocations(scored, min_npmi, min_rel_npmi, k, ranking)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.scores import parse_count, year_to_decade
 from wordloom.operators.joins import checked_broadcast
+from wordloom.operators.partitioning import spread_input
 
 # Reasons a line cannot be counted, in the order they are checked.
 REJECT_REASONS = ("too_few_fields", "bad_year", "bad_count", "not_a_pair", "empty_word")
@@ -24,47 +25,41 @@ DEFAULT_LANG = "heb"
 def classify_ngram_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """All fields of every line plus ``reason``: NULL for a countable line,
     else the first check it fails.  Columns: line, ngram, year, decade,
-    match_count, w1, w2, reason."""
+    match_count, w1, w2, n_fields, n_words, reason.
+
+    The fields are computed once per line inside a generator (``inline`` of
+    a one-element array).  A filter on its outputs cannot be pushed below
+    it, so later validity filters read plain columns instead of Catalyst
+    substituting (and re-evaluating) the splits into every predicate."""
+    lines = spread_input(lines)
     fields = F.split(F.col(value_col), "\t", -1)
-    ngram = fields.getItem(0)
-    year = F.get(fields, 1)
-    count_text = F.get(fields, 2)
-    words = F.split(ngram, " ", -1)
-    w1 = words.getItem(0)
-    w2 = F.get(words, 1)
-    decade = year_to_decade(year)
-    count = parse_count(count_text)
-    reason = (F.when(F.size(fields) < 3, F.lit("too_few_fields"))
-              .when(decade.isNull(), F.lit("bad_year"))
-              .when(count.isNull(), F.lit("bad_count"))
-              .when(F.size(words) < 2, F.lit("not_a_pair"))
-              .when((w1 == "") | (w2 == ""), F.lit("empty_word")))
-    return lines.select(
+    words = F.split(fields.getItem(0), " ", -1)
+    parsed = F.struct(
         F.col(value_col).alias("line"),
-        ngram.alias("ngram"),
-        year.alias("year"),
-        decade.alias("decade"),
-        count.alias("match_count"),
-        w1.alias("w1"),
-        w2.alias("w2"),
-        reason.alias("reason"),
+        F.size(fields).alias("n_fields"),
+        fields.getItem(0).alias("ngram"),
+        F.get(fields, 1).alias("year"),
+        year_to_decade(F.get(fields, 1)).alias("decade"),
+        parse_count(F.get(fields, 2)).alias("match_count"),
+        F.size(words).alias("n_words"),
+        words.getItem(0).alias("w1"),
+        F.get(words, 1).alias("w2"),
     )
+    reason = (F.when(F.col("n_fields") < 3, F.lit("too_few_fields"))
+              .when(F.col("decade").isNull(), F.lit("bad_year"))
+              .when(F.col("match_count").isNull(), F.lit("bad_count"))
+              .when(F.col("n_words") < 2, F.lit("not_a_pair"))
+              .when((F.col("w1") == "") | (F.col("w2") == ""), F.lit("empty_word")))
+    return lines.select(F.inline(F.array(parsed))).withColumn("reason", reason)
 
 
 def parse_ngram_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines whose year and count are valid: ngram, year, decade,
     match_count.  The n-gram is kept as it is, pair or not."""
-    fields = F.split(F.col(value_col), "\t", -1)
-    year = F.get(fields, 1)
-    decade = year_to_decade(year)
-    count = parse_count(F.get(fields, 2))
-    return (lines
-            .select(fields.getItem(0).alias("ngram"), year.alias("year"),
-                    decade.alias("decade"), count.alias("match_count"),
-                    F.size(fields).alias("_fields"))
-            .filter((F.col("_fields") >= 3) & F.col("decade").isNotNull()
+    return (classify_ngram_lines(lines, value_col)
+            .filter((F.col("n_fields") >= 3) & F.col("decade").isNotNull()
                     & F.col("match_count").isNotNull())
-            .drop("_fields"))
+            .select("ngram", "year", "decade", "match_count"))
 
 
 def split_bigrams(parsed: DataFrame) -> DataFrame:

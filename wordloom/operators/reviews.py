@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.joins import checked_broadcast
+from wordloom.operators.partitioning import spread_input
 
 SUBMISSION_KEY = ("client_id", "file_key")
 LINE_KEY = ("client_id", "file_key", "line_no")
@@ -40,7 +41,7 @@ def read_review_files(registered: DataFrame, lines: DataFrame) -> DataFrame:
     line_no, line).  ``lines`` holds (path, line_no, line) for the files;
     paths match exactly, and a path registered twice is read for each."""
     manifest = checked_broadcast(registered.select(*SUBMISSION_KEY, "path"))
-    return (lines.select("path", "line_no", "line")
+    return (spread_input(lines.select("path", "line_no", "line"))
             .join(manifest, "path")
             .select(*SUBMISSION_KEY, "path", "line_no", "line"))
 

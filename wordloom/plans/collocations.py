@@ -37,7 +37,8 @@ def _stop_words(spark, folder):
 
 
 def _counts(spark, folder, lang=G.DEFAULT_LANG):
-    return C.count_lines(ngram_lines(spark, folder), _stop_words(spark, folder), lang)
+    return C.materialize(C.count_lines(ngram_lines(spark, folder), _stop_words(spark, folder),
+                                       lang))
 
 
 def _scored(spark, folder, lang=G.DEFAULT_LANG):

@@ -86,8 +86,10 @@ def read_summary_records(spark: SparkSession, path: str, widest: int = 16) -> Da
     recs = recs.select(
         F.col("client_id").cast("string"), F.col("file_key").cast("int"),
         F.col("file_path").alias("path"), "line_no",
-        F.col("_c0").alias("link"), F.col("_c1").alias("color"),
-        F.col("_c2").alias("entities"), rest.alias("verdict"))
+        # Written fields are never NULL; an empty field reads back as "".
+        F.coalesce(F.col("_c0"), F.lit("")).alias("link"),
+        F.coalesce(F.col("_c1"), F.lit("")).alias("color"),
+        F.coalesce(F.col("_c2"), F.lit("")).alias("entities"), rest.alias("verdict"))
     return number_across_files(recs, ["client_id", "file_key"], "seq")
 
 

@@ -42,3 +42,19 @@ def test_stage_matches_sql(spark, sf001, query, sql, ordered):
 def test_rejects_match_sql(spark, sf001):
     from tests.oracle import assert_same
     assert_same(Q.ngram_line_rejects(spark, sf001), sf001, R.LINE_REJECTS_SQL)
+
+
+ODD_CASES = [
+    (Q.ngram_line_rejects, R.LINE_REJECTS_SQL, False),
+    (Q.bigram_counts, R.PAIR_COUNTS_SQL, False),
+    (Q.relative_npmi, R.RELATIVE_NPMI_SQL, False),
+    (Q.extract_collocations, R.COLLOCATIONS_SQL, True),
+    (Q.extract_collocations_by_score_rank, R.COLLOCATIONS_BY_SCORE_RANK_SQL, True),
+    (Q.decade_overview, R.DECADE_OVERVIEW_SQL, False),
+]
+
+
+@pytest.mark.parametrize("query,sql,ordered", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_stage_matches_sql_on_odd_rows(spark, odd, query, sql, ordered):
+    from tests.oracle import assert_same
+    assert_same(query(spark, odd), odd, sql, places=8, ordered=ordered)

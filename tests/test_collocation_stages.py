@@ -30,6 +30,8 @@ CASES = [
     (Q.decade_overview, R.DECADE_OVERVIEW_SQL, False),
     (Q.collocates_of_word, R.COLLOCATES_OF_WORD_SQL, False),
     (Q.collocation_persistence, R.COLLOCATION_PERSISTENCE_SQL, False),
+    (Q.persist_ngram_stages, R.RELATIVE_NPMI_SQL, False),
+    (Q.rescore_collocations_from_saved_stages, R.RESCORED_COLLOCATIONS_SQL, True),
 ]
 
 

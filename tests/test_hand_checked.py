@@ -171,3 +171,29 @@ def test_sentiment_negation_and_clamp(spark):
     got = {r.id: (r.score, r.sentiment) for r in A.score_sentiment(df, lex, ["id"]).collect()}
     assert got == {0: (-1, "Negative"), 1: (2, "Very positive"), 2: (1, "Positive"),
                    3: (0, "Neutral"), 4: (-1, "Negative")}
+
+
+def test_entity_tagging_join_form_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(A, "MAX_LITERAL_ENTRIES", 0)
+    phrases = {"New Tarrow": "LOCATION", "New": "MISC", "Marlowe & Pike Co": "ORGANIZATION",
+               "Marlowe & Pike": "ORGANIZATION", "Alice": "PERSON", "Monday": "DATE"}
+    # made-up review texts
+    texts = ["Alice left New Tarrow for New Tarrow on Monday.", "(Alice), Marlowe & Pike Co!",
+             "Marlowe & Pike rocks; marlowe & pike not.", "", "   ", "New", "Tarrow New"]
+    reviews = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    gaz = spark.createDataFrame(list(phrases.items()), "phrase string, entity_type string")
+    got = {r.id: [(e.pos, e.word, e.type) for e in r.entities]
+           for r in A.tag_entities(reviews, gaz, ["id"]).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == brute_force_tags(t, phrases), t
+
+
+def test_sentiment_join_form_matches_constant_form(spark, monkeypatch):
+    lex = spark.createDataFrame([("good", 1), ("excellent", 2), ("bad", -1)], "word string, weight int")
+    texts = ["Not good at all. excellent", "excellent excellent", "never bad", "nothing here",
+             "NO GOOD!"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    constant = {r.id: r.sentiment for r in A.score_sentiment(df, lex, ["id"]).collect()}
+    monkeypatch.setattr(A, "MAX_LITERAL_ENTRIES", 0)
+    joined = {r.id: r.sentiment for r in A.score_sentiment(df, lex, ["id"]).collect()}
+    assert joined == constant

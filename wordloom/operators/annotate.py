@@ -51,7 +51,10 @@ def map_literal(table: dict, value_type: str) -> Column:
                              F.array(*[F.lit(table[k]) for k in keys]).cast(f"array<{value_type}>"))
 
 
-def _small_table(df: DataFrame, what: str, limit: int = MAX_LITERAL_ENTRIES):
+def _small_table(df: DataFrame, limit: int | None = None):
+    """All rows of a lookup table if it has at most ``limit`` rows (default
+    ``MAX_LITERAL_ENTRIES``), else None."""
+    limit = MAX_LITERAL_ENTRIES if limit is None else limit
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -120,7 +123,7 @@ def lexicon_score(words: Column, lexicon: dict[str, int]) -> Column:
 def score_sentiment(reviews: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``score`` (clamped to -2..2) and ``sentiment`` (five labels) from
     the first sentence of ``text`` and a (word, weight) lexicon."""
-    rows = _small_table(lexicon.select("word", "weight"), "lexicon")
+    rows = _small_table(lexicon.select("word", "weight"))
     words = sentiment_words(first_sentence(F.col("text")))
     if rows is not None:
         table = {r["word"]: int(r["weight"]) for r in rows}
@@ -224,20 +227,60 @@ def with_entity_tags(df: DataFrame, tokens_col: str, out: str, phrases: dict[str
     return df.withColumn(out, F.aggregate(hits, init, step)["out"]).drop(matches)
 
 
-def tag_entities(reviews: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def tag_entities(reviews: DataFrame, gazetteer: DataFrame,
+                 key: Sequence[str] | None = None) -> DataFrame:
     """Add ``entities``: gazetteer matches over the whole ``text`` in text
-    order, one entry per token, repeats kept, all types."""
-    rows = _small_table(gazetteer.select("phrase", "entity_type"), "gazetteer")
+    order, one entry per token, repeats kept, all types.
+
+    A gazetteer too large for a map constant is joined instead; that form
+    needs ``key``, the columns that identify a review."""
+    rows = _small_table(gazetteer.select("phrase", "entity_type"))
+    tokens = reviews.withColumn("_entity_tokens", entity_tokens(F.col("text")))
     if rows is None:
-        raise ValueError(
-            f"the gazetteer holds more than {MAX_LITERAL_ENTRIES} phrases; "
-            "raise MAX_LITERAL_ENTRIES or split it by entity type")
+        if key is None:
+            raise ValueError("a large gazetteer is joined and needs the review key columns")
+        return _tag_by_join(tokens, gazetteer, list(key)).drop("_entity_tokens")
     phrases, first, longest = gazetteer_tables(rows)
-    tokens = reviews.withColumn("_entity_tokens", entity_tokens(F.col("text")))
     return with_entity_tags(tokens, "_entity_tokens", "entities", phrases, first,
                             longest).drop("_entity_tokens")
 
 
+def _tag_by_join(tokens: DataFrame, gazetteer: DataFrame, key: list[str]) -> DataFrame:
+    """Entity tags for a gazetteer too large for a constant: every phrase
+    that could start at each token is joined to the gazetteer, the matches
+    of each review are gathered (bounded by its own token count) and the
+    same greedy longest-first pass picks them."""
+    longest = gazetteer.select(F.max(F.size(F.split("phrase", " ", -1)))).first()[0] or 0
+    toks = F.col("_entity_tokens")
+    starts = tokens.select(*key, toks, F.posexplode(toks).alias("_i", "_t"))
+    candidates = starts.select(
+        *key, "_i", F.explode(F.sequence(F.lit(1), F.lit(int(max(longest, 1))))).alias("_len"),
+        toks).filter(F.col("_i") + F.col("_len") <= F.size(toks))
+    candidates = candidates.select(
+        *key, "_i", "_len",
+        F.array_join(F.slice(toks, F.col("_i") + 1, F.col("_len")), " ").alias("phrase"))
+    matches = candidates.join(gazetteer.select("phrase", "entity_type"), "phrase")
+    found = matches.groupBy(*key).agg(F.sort_array(F.collect_list(
+        F.struct(F.col("_i").alias("start"), (-F.col("_len")).alias("neg_len"),
+                 F.col("entity_type").alias("type")))).alias("_found"))
+    joined = tokens.join(found, key, "left")
+    init = F.struct(F.lit(0).alias("next"), F.array().cast(ENTITIES).alias("out"))
+
+    def step(state, m):
+        length = -m["neg_len"]
+        entries = F.transform(F.sequence(F.lit(0), length - 1), lambda k: F.struct(
+            (m["start"] + k).cast("int").alias("pos"),
+            F.get(toks, m["start"] + k).alias("word"), m["type"].alias("type")))
+        taken = F.struct((m["start"] + length).alias("next"),
+                         F.concat(state["out"], entries).alias("out"))
+        return F.when(m["start"] < state["next"], state).otherwise(taken)
+
+    found_list = F.coalesce(F.col("_found"), F.array().cast(
+        "array<struct<start:int,neg_len:int,type:string>>"))
+    return (joined.withColumn("entities", F.aggregate(found_list, init, step)["out"])
+            .drop("_found"))
+
+
 def keep_entity_types(entities: Column, types: Sequence[str] = DEFAULT_ENTITY_TYPES) -> Column:
     kinds = F.array(*[F.lit(t) for t in types])
     return F.filter(entities, lambda e: F.array_contains(kinds, e["type"]))

@@ -53,7 +53,7 @@ def analyze(reviews: DataFrame, lexicon: DataFrame, gazetteer: DataFrame,
     """Sentiment, kept entities, colour and sarcasm verdict of every review
     (columns of ``analyze_reviews``)."""
     scored = A.score_sentiment(reviews, lexicon, KEY)
-    tagged = A.tag_entities(scored, gazetteer)
+    tagged = A.tag_entities(scored, gazetteer, KEY)
     sarcasm = RF.detect_sarcasm(F.col("rating"), F.col("sentiment"))
     return tagged.select(
         *KEY, "review_id", "link", "rating", "sentiment",
@@ -102,12 +102,12 @@ def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder)).select(
+    return A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY).select(
         *KEY, "entities")
 
 
 def keep_entity_types(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder))
+    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY)
     return tagged.select(*KEY, A.keep_entity_types(F.col("entities")).alias("entities"))
 
 
@@ -124,7 +124,7 @@ def sentiment_color(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_entities(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder))
+    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY)
     return tagged.select(*KEY, RF.format_entities(A.keep_entity_types(F.col("entities")))
                          .alias("entities_text"))
 
@@ -201,7 +201,7 @@ def sentiment_rating_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_entities_per_type(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder))
+    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY)
     entries = tagged.select(F.explode(A.keep_entity_types(F.col("entities"))).alias("e"))
     mentions = entries.groupBy(F.col("e.type").alias("type"), F.col("e.word").alias("word")) \
         .agg(F.count(F.lit(1)).alias("mentions"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -54,3 +54,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/wordloom-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def save_intermediate(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a fresh folder under the shared folder and
+    read it back: later stages start from columnar files with known sizes,
+    and a lost executor costs no recomputation.  The folder is removed when
+    the application ends."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Let the file system delete ``path``, made by this run, when the
+    application ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)

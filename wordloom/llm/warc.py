@@ -163,8 +163,8 @@ RECORD = ("archive string, record_id string, record_type string, url string, ref
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of the archives whose ``path`` is listed, one task for each
-    few of them.  A record with a wrong header or length has only ``error``; so
+    """The records of the archives whose ``path`` is listed, in as many tasks
+    as there are archives.  A record with a wrong header or length has only ``error``; so
     has a broken frame, after which the rest of its archive is unreadable."""
     names = [c.split()[0] for c in RECORD.split(", ")]
     schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string())
@@ -195,7 +195,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORD)
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(read, RECORD)
 
 
 def mark_revisits(pages: DataFrame, id_col: str, payload: Column, least_bytes: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ before the shuffle, so no task ever holds a whole decade.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import scores as S
@@ -54,9 +54,14 @@ def npmi_scores(scorable: DataFrame) -> DataFrame:
         "npmi", S.npmi(c12, c1, c2, n))
 
 
+def exact_sum(score: Column) -> Column:
+    """Sum of NPMI values as decimals, which is the same in any row order."""
+    return F.sum(score.cast("decimal(28,20)")).cast("double")
+
+
 def decade_npmi_sums(scores: DataFrame) -> DataFrame:
     """Sum of NPMI over every scored pair of each decade, before any cut."""
-    return scores.groupBy("decade").agg(F.sum("npmi").alias("npmi_sum"))
+    return scores.groupBy("decade").agg(exact_sum(F.col("npmi")).alias("npmi_sum"))
 
 
 def attach_npmi_sums(scores: DataFrame, sums: DataFrame) -> DataFrame:
@@ -187,7 +192,7 @@ def decade_overview(counts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"),
         F.count(F.when(scorable, 1)).alias("scored_pairs"),
         F.count(F.when(scorable & S.is_perfect_pair(c12, c1, c2), 1)).alias("perfect_pairs"),
-        F.sum(F.when(scorable, S.npmi(c12, c1, c2, n))).alias("npmi_sum"))
+        exact_sum(F.when(scorable, S.npmi(c12, c1, c2, n))).alias("npmi_sum"))
     return (totals.join(bounded_broadcast(per_decade), "decade")
             .select("decade", "n", "pairs", "scored_pairs", "perfect_pairs", "npmi_sum"))
 

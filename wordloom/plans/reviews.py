@@ -22,7 +22,7 @@ from wordloom.operators import reviews as RV
 from wordloom.plans.tables import load_table
 from wordloom.session import build_session, new_run_dir
 from wordloom.sources import review_io
-from wordloom.sources.text import read_numbered_lines
+from wordloom.sources.text import read_named_lines
 
 KEY = list(RV.REVIEW_KEY)
 
@@ -280,9 +280,7 @@ def run_review_job(spark: SparkSession, manifest_path: str, lexicon_path: str,
     """
     registered = RV.register_submissions(spark.read.parquet(manifest_path))
     paths = [r["path"] for r in registered.select("path").distinct().collect()]
-    lines = read_numbered_lines(spark, paths).withColumnRenamed("value", "line") if paths else \
-        spark.createDataFrame([], "path string, line_no long, line string")
-    files = RV.read_review_files(registered, lines)
+    files = RV.read_review_files(registered, read_named_lines(spark, {p: p for p in paths}))
     RV.review_rejects(files).write.parquet(f"{output_root}/rejects")
     analyzed = analyze(RV.explode_reviews(files), spark.read.parquet(lexicon_path),
                        spark.read.parquet(gazetteer_path))

@@ -17,7 +17,11 @@ _ORDER = ("client_id", "file_key", "line_no", "pos")
 # quote, CR or LF enclosed in double quotes with inner quotes doubled, no
 # header, empty strings written as nothing.
 _CSV_WRITE = {"sep": ",", "quote": '"', "escape": '"', "header": "false",
-              "emptyValue": "", "lineSep": "\n", "encoding": "UTF-8"}
+              "emptyValue": "", "lineSep": "\n", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# What follows the third separator of a record; quoted fields may hold commas.
+_AFTER_THIRD = r'(?s)^(?:(?:"(?:[^"]|"")*"|[^,"]*),){3}(.*)$'
 
 # Marker that never occurs in a summary, so that no field reads as NULL.
 _NO_NULL = "\u0000<null>\u0000"
@@ -75,14 +79,18 @@ def _records_with_numbers(spark: SparkSession, path: str, fields: int) -> DataFr
             .drop("_id", "_first"))
 
 
-def read_summary_records(spark: SparkSession, path: str, widest: int = 16) -> DataFrame:
+def read_summary_records(spark: SparkSession, path: str) -> DataFrame:
     """Summary records with client_id, file_key and ``seq`` (1-based place
     within the file's summary).  Records with fewer than four fields are
-    skipped; text after the third separator of an unquoted record is the
+    skipped; of a longer record, all text after the third separator is the
     verdict."""
-    recs = _records_with_numbers(spark, path, widest)
-    recs = recs.filter(F.col("_c3").isNotNull())
-    rest = F.concat_ws(",", *[F.col(f"_c{i}") for i in range(3, widest)])
+    recs = _records_with_numbers(spark, path, len(SUMMARY_FIELDS))
+    # Spark keeps the text of records that do not have exactly four fields.
+    # It refuses queries that read nothing else, so a count has to look at a field too.
+    recs = recs.filter((F.col("_corrupt").isNull() & (F.length(F.concat_ws("", "_c0")) >= 0))
+                       | F.col("_corrupt").rlike(_AFTER_THIRD))
+    rest = F.when(F.col("_corrupt").isNull(), F.coalesce("_c3", F.lit(""))).otherwise(
+        F.regexp_extract("_corrupt", _AFTER_THIRD, 1))
     recs = recs.select(
         F.col("client_id").cast("string"), F.col("file_key").cast("int"),
         F.col("file_path").alias("path"), "line_no",

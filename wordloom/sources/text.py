@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,36 @@ def number_across_files(lines: DataFrame, group_cols: Sequence[str], name: str)
     return (with_file.join(offsets, [*group_cols, "_file"])
             .withColumn(name, (F.col("_offset") + F.col("line_no") + 1).cast("bigint"))
             .drop("_file", "_offset"))
+
+
+def _one_form(address: Column) -> Column:
+    """Addresses of local files differ in their number of slashes."""
+    return F.regexp_replace(address, "^file:/+", "file:/")
+
+
+def locate_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The full address, encoded as Spark reports it for each line read, of
+    every one of the paths that exists."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    found = {}
+    for path in paths:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = target.getFileSystem(hadoop)
+        if files.exists(target):
+            found[path] = files.makeQualified(target).toUri().toString()
+    return found
+
+
+def read_named_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Every line of files as (path, line_no, line).  ``paths`` maps the name
+    that a file goes by to its address; missing files have no lines."""
+    addresses = locate_files(spark, sorted(set(paths.values())))
+    present = {address: path for path, address in addresses.items()}
+    named = [(name, addresses[a]) for name, a in paths.items() if a in addresses]
+    if not named:
+        return spark.createDataFrame([], "path string, line_no long, line string")
+    names = spark.createDataFrame(named, "name string, path string").withColumn("path", _one_form(F.col("path")))
+    lines = read_numbered_lines(spark, sorted(present.values())).withColumn("path", _one_form(F.col("path")))
+    if strange := lines.select("path").distinct().join(names, "path", "left_anti").take(1):
+        raise ValueError(f"lines were read from {strange[0]['path']}, which no submission names")
+    return lines.join(names, "path").select(F.col("name").alias("path"), "line_no", F.col("value").alias("line"))

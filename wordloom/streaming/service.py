@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.operators import reviews as RV
 from wordloom.sources import review_io
-from wordloom.sources.text import read_numbered_lines
+from wordloom.sources.text import read_named_lines
 
 MESSAGE_SCHEMA = ("client_id string, file_key int, path string, sent_at timestamp, "
                   "received_at timestamp, terminate boolean")
@@ -59,7 +59,7 @@ class _State:
     batches: list = field(default_factory=list)
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
@@ -69,28 +69,6 @@ def _read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -
         raise
 
 
-def _existing_files(spark: SparkSession, locations: list[str]) -> list[str]:
-    """The given file locations that exist (a submitted file may be
-    missing)."""
-    if not locations:
-        return []
-    try:
-        spark.read.text(locations)
-        return locations
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    found = []
-    for location in locations:
-        try:
-            spark.read.text(location)
-            found.append(location)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-    return found
-
-
 def _accept_until_terminate(rows: list, already_terminated: bool) -> tuple[list, bool]:
     """Rows in arrival order up to and including the first terminate."""
     if already_terminated:
@@ -149,19 +127,10 @@ class ReviewService:
         tagged = registered.withColumn("batch_id", F.lit(batch_id))
         self._write(tagged, "registry")
 
-        locations = {r["path"]: self.files_root + r["path"] for r in rows}
-        present = _existing_files(spark, sorted(set(locations.values())))
-        if present:
-            prefix = len(self._normal(self.files_root))
-            lines = (read_numbered_lines(spark, present)
-                     .withColumn("path", F.substr(self._normal_col("path"), F.lit(prefix + 1),
-                                                  F.lit(1 << 30)))
-                     .withColumnRenamed("value", "line"))
-        else:
-            lines = spark.createDataFrame([], "path string, line_no long, line string")
+        lines = read_named_lines(spark, {r["path"]: self.files_root + r["path"] for r in rows})
         files = RV.read_review_files(registered, lines)
         files.write.mode("overwrite").parquet(f"{self.out.root}/_lines/batch_id={batch_id}")
-        files = spark.read.parquet(f"{self.out.root}/_lines/batch_id={batch_id}")
+        files = spark.read.schema(files.schema).parquet(f"{self.out.root}/_lines/batch_id={batch_id}")
 
         from wordloom.plans.reviews import analyze
         reviews = RV.explode_reviews(files).join(
@@ -170,11 +139,14 @@ class ReviewService:
         self._write(RV.review_rejects(files).withColumn("batch_id", F.lit(batch_id)), "rejects")
         analyzed = analyze(reviews.drop("received_at"), self.lexicon, self.gazetteer)
         self._write(analyzed.withColumn("batch_id", F.lit(batch_id)), "analyzed")
-        saved = spark.read.parquet(self.out.analyzed).filter(F.col("batch_id") == batch_id)
-        review_io.write_review_summary(saved.drop("batch_id").withColumn("batch_id", F.lit(batch_id)),
+        # A batch without a valid review has written no folder.
+        saved = _read_if_exists(spark, f"{self.out.analyzed}/batch_id={batch_id}", analyzed.schema)
+        if saved is None:
+            saved = spark.createDataFrame([], analyzed.schema)
+        review_io.write_review_summary(saved.withColumn("batch_id", F.lit(batch_id)),
                                        self.out.summaries, extra_partition="batch_id",
                                        mode="overwrite")
-        progress = RV.file_progress(registered, files, saved.drop("batch_id"))
+        progress = RV.file_progress(registered, files, saved)
         completions = progress.select(
             "client_id", "file_key", "path", "expected",
             F.concat(F.lit(self.out.summaries + "/client_id="), F.col("client_id"),
@@ -193,15 +165,6 @@ class ReviewService:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(getattr(self.out, table)))
 
-    @staticmethod
-    def _normal(path: str) -> str:
-        import re
-        return re.sub(r"^file:(//)?", "", path)
-
-    @staticmethod
-    def _normal_col(name: str):
-        return F.regexp_replace(F.col(name), r"^file:(//)?", "")
-
     # -- the query --------------------------------------------------------------
     def start(self, drain: bool = False, processing_time: str = "5 seconds") -> StreamingQuery:
         """Start the streaming query.  With ``drain`` it handles every

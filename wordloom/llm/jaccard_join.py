@@ -13,10 +13,10 @@ How the work stays bounded:
 * Token frequencies are counted in a fixed number of buckets; only the order
   of tokens depends on them, never the result.
 * A token shared by up to ``PAIR_LIMIT`` classes is joined with itself; sizes and
-  a 256-bit parity sketch (at most as many bits differ as tokens do) drop most
-  pairs inside the join.
-* Classes that share a more frequent token (large groups of near copies) are
-  cut into blocks.  Each pair of blocks is one task, which compares whole sets
+  a 256-bit parity sketch drop most pairs inside the join, a larger sketch most
+  of the others.
+* Classes that hang together by more frequent tokens (large groups of near
+  copies) are cut into blocks.  Each pair of blocks is one task, which compares whole sets
   as matrices and returns only which classes hang together, not all pairs.
 """
 
@@ -39,6 +39,7 @@ BUCKETS = 1 << 22
 FREQUENT_BUCKETS = 100_000
 MAX_MATCHES = 4
 PAIR_LIMIT = 64
+SKETCH_BITS = 4096
 BLOCK = 512
 
 
@@ -61,8 +62,11 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mix(np.array([tokens.sum(dtype=np.uint64) + np.uint64(len(tokens))]))[0].astype(np.int64))
 
 
-def _parity(tokens: np.ndarray) -> np.ndarray:
-    odd = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+def _parity(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """A sketch with one bit for each group of tokens: whether their number is
+    odd.  Of two sketches at most as many bits differ as tokens do."""
+    group = tokens >> np.uint64(65 - bits.bit_length())
+    odd = np.bincount(group.astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -71,14 +75,17 @@ def _described(texts: DataFrame, n: int) -> DataFrame:
     of tokens that are clearly above the average."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS, np.int32)
-        names = ["id", "n", "key", "b0", "b1", "b2", "b3", "bucket", "count"]
+        names = ["id", "n", "key", "b0", "b1", "b2", "b3", "sketch", "bucket", "count"]
         for batch in batches:
             for words in hashed_words(batch.column(1), NOT_SPACE):
-                rows = []
+                rows, wide = [], []
                 for tokens in shingle_sets(words, n):
                     seen[(tokens & np.uint64(BUCKETS - 1)).astype(np.int64)] += 1
-                    rows.append((len(tokens), set_key(tokens), *_parity(tokens).tolist()))
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                    rows.append((len(tokens), set_key(tokens), *_parity(tokens, 256).tolist()))
+                    wide.append(_parity(tokens, SKETCH_BITS))
+                bounds = np.arange(len(rows) + 1, dtype=np.int32) * (SKETCH_BITS // 64)
+                columns = [*(pa.array(c, pa.int64()) for c in zip(*rows)),
+                           pa.ListArray.from_arrays(bounds, np.concatenate(wide))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(words.first, len(rows)), *columns, *[pa.nulls(len(rows), pa.int64())] * 2],
                     names=names)
@@ -86,10 +93,10 @@ def _described(texts: DataFrame, n: int) -> DataFrame:
         frequent = np.flatnonzero(seen > mean + 6 * np.sqrt(mean) + 3)
         nothing = pa.nulls(len(frequent), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [nothing] * 7 + [pa.array(frequent), pa.array(seen[frequent].astype(np.int64))], names=names)
+            [nothing] * 7 + [pa.nulls(len(frequent), pa.list_(pa.int64())), pa.array(frequent), pa.array(seen[frequent].astype(np.int64))], names=names)
 
     return texts.mapInArrow(scan, "id bigint, n bigint, key bigint, b0 bigint, b1 bigint, b2 bigint, b3 bigint, "
-                                  "bucket bigint, count bigint")
+                                  "sketch array<bigint>, bucket bigint, count bigint")
 
 
 def prefix(tokens: np.ndarray, weight: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -179,37 +186,50 @@ def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _links_in_groups(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the classes of frequent tokens, block against block."""
+    """Links among the classes of frequent tokens, block against block.
+
+    Classes that hang together by such tokens are one group, so that each set
+    is sent once per block of its group and not once per token."""
+    lowest = tokens.groupBy("token").agg(F.min("key").alias("lowest"))
+    groups = connected_components(tokens.join(lowest, "token").select("key", "lowest"))
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("classes")), "component")
     blocks = F.ceil(F.col("classes") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    dealt = (tokens.withColumn("own", own)
-             .select("token", "key", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("token", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = (sized.withColumn("own", own)
+             .select("component", F.col("node").alias("key"), "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+             .select("component", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("key")
         keys = rows["key"].to_numpy(np.int64)
         first = keys[linked_in_block(list(rows["tokens"]), percent)]
         return pd.DataFrame({"a": keys, "b": first})[keys != first]
 
-    return (dealt.join(sets, "key").groupBy("token", "i", "j")
+    return (dealt.join(sets, "key").groupBy("component", "i", "j")
             .applyInPandas(link, "a bigint, b bigint").distinct())
 
 
-def _links_of_pairs(tokens: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the classes of rare tokens, pair by pair."""
-    sized = tokens.join(classes.drop("doc"), "key")
+def _candidate_pairs(tokens: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share enough rare tokens and may be similar."""
+    sized = tokens.join(classes.drop("doc", "sketch"), "key")
     names = ["key", "matches", "n", "b0", "b1", "b2", "b3"]
     left = sized.select("token", *[F.col(c).alias(f"{c}_l") for c in names])
     right = sized.select("token", *[F.col(c).alias(f"{c}_r") for c in names])
-    differ = sum((F.bit_count(F.col(f"b{i}_l").bitwiseXOR(F.col(f"b{i}_r"))) for i in range(4)), F.lit(0))
     # A similarity of p % allows (100 - p) / (100 + p) of both sizes to differ.
-    near = ((F.least("n_l", "n_r") * 100 >= F.greatest("n_l", "n_r") * percent)
-            & (differ * (100 + percent) <= (F.col("n_l") + F.col("n_r")) * (100 - percent)))
+    may_differ = lambda bits: bits * (100 + percent) <= (F.col("n_l") + F.col("n_r")) * (100 - percent)
+    differ = sum((F.bit_count(F.col(f"b{i}_l").bitwiseXOR(F.col(f"b{i}_r"))) for i in range(4)), F.lit(0))
+    near = (F.least("n_l", "n_r") * 100 >= F.greatest("n_l", "n_r") * percent) & may_differ(differ)
     pairs = (left.join(right, "token").filter(F.col("key_l") < F.col("key_r")).filter(near)
              .groupBy("key_l", "key_r")
              .agg(F.count("*").alias("shared"), F.least(F.first("matches_l"), F.first("matches_r")).alias("needed"))
-             .filter("shared >= needed"))
+             .filter("shared >= needed").select("key_l", "key_r"))
+    of = lambda side: classes.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "sketch")])
+    differ = F.aggregate(F.zip_with("sketch_l", "sketch_r", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, bits: total + bits)
+    return (pairs.join(of("l"), "key_l").join(of("r"), "key_r").filter(may_differ(differ)).select("key_l", "key_r"))
+
+
+def _links_of_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar."""
     of = lambda side: sets.select(F.col("key").alias(f"key_{side}"), F.col("tokens").alias(f"tokens_{side}"))
     common = F.size(F.array_intersect("tokens_l", "tokens_r"))
     return (pairs.join(of("l"), "key_l").join(of("r"), "key_r")
@@ -217,6 +237,14 @@ def _links_of_pairs(tokens: DataFrame, classes: DataFrame, sets: DataFrame, perc
             .select(F.col("key_l").alias("a"), F.col("key_r").alias("b")))
 
 
+def _unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components of the links."""
+    found = connected_components(links)
+    of = lambda side: found.select(F.col("node").alias(f"key_{side}"), F.col("component").alias(f"in_{side}"))
+    return (pairs.join(of("l"), "key_l", "left").join(of("r"), "key_r", "left")
+            .filter(F.coalesce("in_l", "key_l") != F.coalesce("in_r", "key_r")).select("key_l", "key_r"))
+
+
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words: int = 5, percent: int = 80) -> DataFrame:
     """Per document ``n_shingles`` (distinct runs of ``words`` words) and
@@ -234,19 +262,30 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     frequent = spark.sparkContext.broadcast((top["bucket"].to_numpy(np.int64), top["count"].to_numpy(np.int64)))
     of_documents = described.filter("bucket is null")
     classes = (of_documents.filter("n > 0 and id is not null").groupBy("key")
-               .agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("n", "b0", "b1", "b2", "b3")]))
+               .agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("n", "b0", "b1", "b2", "b3", "sketch")]))
 
-    prefixes = save_intermediate(_prefixes(texts.filter("id is not null"), words, percent, frequent), "prefixes")
+    # Dealt by token once, for all of the steps up to the tokens that classes share.
+    prefixes = save_intermediate(
+        _prefixes(texts.filter("id is not null"), words, percent, frequent), "prefixes").repartition("token")
     shared = (prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
               .filter("low < high").select("token"))
-    tokens = save_intermediate(prefixes.join(shared, "token").distinct(), "shared-tokens")
-    tokens = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("classes")), "token")
-
-    needed = tokens.select("key").distinct().join(classes, "key").select("doc")
+    tokens = prefixes.join(shared, "token").distinct()
+    sized = save_intermediate(
+        tokens.join(tokens.groupBy("token").agg(F.count("*").alias("classes")), "token"), "shared-tokens")
+    rare, common = sized.filter(F.col("classes") <= PAIR_LIMIT), sized.filter(F.col("classes") > PAIR_LIMIT)
+    pairs = save_intermediate(_candidate_pairs(rare, classes, percent), "pairs")
+
+    # Whole sets are needed of the documents that stand for these classes.
+    compared = pairs.select("key_l").union(pairs.select("key_r")).union(common.select("key")).distinct()
+    needed = compared.join(classes, F.col("key_l") == F.col("key")).select("doc")
     wanted = spark.sparkContext.broadcast(key_filter(needed, "doc"))
     sets = save_intermediate(_whole_sets(texts, words, wanted), "whole-sets")
-    links = (_links_of_pairs(tokens.filter(F.col("classes") <= PAIR_LIMIT), classes, sets, percent)
-             .union(_links_in_groups(tokens.filter(F.col("classes") > PAIR_LIMIT), sets, percent)))
+    # Most candidates are links, so one partner of each class comes first, and
+    # then only pairs that are not yet connected.
+    nearest = pairs.groupBy("key_r").agg(F.min("key_l").alias("key_l"))
+    first_links = save_intermediate(_links_of_pairs(nearest, sets, percent), "first-links")
+    links = (first_links.union(_links_of_pairs(_unconnected(pairs, first_links), sets, percent))
+             .union(_links_in_groups(common, sets, percent)))
     docs = classes.select("key", "doc")
     by_document = (links.join(docs.select(F.col("key").alias("a"), F.col("doc").alias("from")), "a")
                    .join(docs.select(F.col("key").alias("b"), F.col("doc").alias("to")), "b").select("from", "to"))

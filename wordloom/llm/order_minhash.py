@@ -13,9 +13,13 @@ hash in its upper bits and the word's position in the lower ``POSITION_BITS``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.session import save_intermediate
+
 SKETCHES = 32
 PICKED = 2
 POSITION_BITS = 26
@@ -94,9 +98,11 @@ def as_text(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.coalesce(F.lpad(F.hex(x), 16, "0"), F.lit("-"))), "")
 
 
-def with_next(documents: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+def with_next(documents: DataFrame, id_col: str, columns: list[str],
+              prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add ``next_<column>`` of the document with the next higher id; the last
-    one gets those of the first.
+    one gets those of the first.  ``prepare`` adds columns to the rows before
+    they are paired.
 
     Rows are dealt by ranges of ids, which hold few distinct integers each.
     The first document of every range is also sent to the range before it."""
@@ -109,11 +115,13 @@ def with_next(documents: DataFrame, id_col: str, columns: list[str]) -> DataFram
         F.lag("_highest").over(order),
         F.max("_highest").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_end"))
     previous = F.lag("_range").over(Window.partitionBy("_group").orderBy("_range"))
-    moved = (firsts.withColumn("_previous", previous).join(before, "_group")
-             .select("_first", F.coalesce("_previous", "_end").alias("_previous")))
+    # Saved, so that Spark knows its size and need not shuffle the texts to join it.
+    moved = save_intermediate(
+        firsts.withColumn("_previous", previous).join(before, "_group")
+        .select("_first", F.coalesce("_previous", "_end").alias("_previous")), "first-ids")
     copies = (documents.join(moved, F.col(id_col) == F.col("_first"))
               .select(*documents.columns, F.col("_previous").alias("_range"), F.lit(True).alias("_copy")))
     following = Window.partitionBy("_range").orderBy("_copy", id_col)
-    return (ranged.withColumn("_copy", F.lit(False)).unionByName(copies)
+    return (prepare(ranged.withColumn("_copy", F.lit(False)).unionByName(copies))
             .select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in columns])
             .filter(~F.col("_copy")).drop("_range", "_copy"))

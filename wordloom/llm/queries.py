@@ -46,7 +46,7 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version whose last
     quarter comes from the next document, and how alike they are."""
     texts = load_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(add_fingerprint(texts, F.col("text"), "own"), "doc_id", ["text", "own"])
+    paired = with_next(texts, "doc_id", ["text", "own"], lambda rows: add_fingerprint(rows, F.col("text"), "own"))
     n = F.length("text")
     changed = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", 1, n - changed), F.substring("next_text", 1, changed))

@@ -9,6 +9,7 @@ blame settles on the words, and thereby the sentences, that explain the labels.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.samples import labelled_sample
 from wordloom.llm.words import ALPHANUMERIC, hashed_words, text_bytes
+from wordloom.session import save_intermediate
 
 # A model is fitted on at most this many labelled documents.
 TRAINING_DOCUMENTS = 8000
@@ -65,36 +67,49 @@ def _softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, z)
 
 
-def telling_words(words: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def telling_words(sample: DataFrame) -> np.ndarray:
     """Words that stand in more toxic documents than chance explains.
 
     By Chernoff's bound, a word of n documents is toxic in a share q of them
     with a probability of at most exp(-n KL(q, rate)); that has to be less than
     one in the number of words, so that rare words aren't learnt by heart."""
-    found, at = np.unique(np.concatenate(words), return_inverse=True)
-    total = np.bincount(at)
-    share = np.bincount(at, np.repeat(toxic, list(map(len, words)))) / total
-    rate = toxic.mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        distance = np.nan_to_num(share * np.log(share / rate)) + np.nan_to_num(
-            (1 - share) * np.log((1 - share) / (1 - rate)))
-    return found[(share > rate) & (total * distance > np.log(len(found)))]
-
-
-def fit(words: list[np.ndarray], lengths: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
-    """Fit the model on documents given by their word hashes and the lengths
-    of their sentences.  Without documents of both kinds it is the bias."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = np.asarray(batch.column(1)).astype(np.int64)
+            for words in hashed_words(batch.column(0), ALPHANUMERIC):
+                text = words.text
+                order = np.lexsort((text, words.hashes))
+                word, text = words.hashes[order], text[order]
+                first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (text[1:] != text[:-1])][:len(word)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word[first].view(np.int64)), pa.array(toxic[words.first + text[first]])],
+                    names=["word", "toxic"])
+
+    rate = sample.agg(F.avg("label")).first()[0]
+    if not rate or rate == 1:
+        return np.empty(0, np.uint64)
+    counted = save_intermediate(
+        sample.select("text", "label").mapInArrow(scan, "word bigint, toxic bigint").groupBy("word")
+        .agg(F.count("*").alias("n"), F.avg("toxic").alias("share")), "word-counts")
+    term = lambda q, p: F.when(q > 0, q * F.log(q / p)).otherwise(0)
+    distance = term(F.col("share"), rate) + term(1 - F.col("share"), 1 - rate)
+    told = counted.filter((F.col("share") > rate) & (F.col("n") * distance > math.log(max(2, counted.count()))))
+    return np.sort(told.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def fit(vocabulary: np.ndarray, words: list[np.ndarray], lengths: list[np.ndarray], toxic: np.ndarray,
+        weight: np.ndarray) -> ToxicityModel:
+    """Fit weights for a vocabulary (sorted hashes) on documents given by their
+    words of it and how many of these each sentence has.  Without documents of
+    both kinds the model is only a bias."""
     rate = float(np.average(toxic, weights=weight)) if len(toxic) else 0.0
-    filled = [i for i, w in enumerate(words) if len(w)]
+    filled = [i for i, sizes in enumerate(lengths) if len(sizes)]
     if not filled or not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -20.0 if rate < 0.5 else 20.0)
     words, lengths = [words[i] for i in filled], [lengths[i] for i in filled]
     toxic, weight = toxic[filled].astype(bool), weight[filled] / weight[filled].sum()
-    vocabulary = telling_words([np.unique(w) for w in words], toxic)
-    tokens, sentence = np.concatenate(words), np.repeat(np.arange(sum(map(len, lengths))), np.concatenate(lengths))
-    at = np.minimum(np.searchsorted(vocabulary, tokens), max(len(vocabulary) - 1, 0))
-    known = vocabulary[at] == tokens if len(vocabulary) else np.zeros(len(tokens), bool)
-    at, sentence = at[known], sentence[known]
+    at = np.searchsorted(vocabulary, np.concatenate(words))
+    sentence = np.repeat(np.arange(sum(map(len, lengths))), np.concatenate(lengths))
     document = np.repeat(np.arange(len(words)), list(map(len, lengths)))
 
     theta, bias = np.zeros(len(vocabulary)), -6.0
@@ -118,20 +133,24 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
           label_col: str = "toxic", most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn from documents whose id has a label of 0 or 1 in ``labels``; above
     ``most`` of them, from a sample that holds as many of each kind as it can."""
+    sample = save_intermediate(labelled_sample(documents, labels, id_col, text_col, label_col, most), "labelled")
+    vocabulary = telling_words(sample)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, starts, bounds, _ in sentences(batch.column(0)):
-                at = np.r_[starts, len(words)]
+                place = np.minimum(np.searchsorted(vocabulary, words), max(len(vocabulary) - 1, 0))
+                known = vocabulary[place] == words if len(vocabulary) else np.zeros(len(words), bool)
+                at = np.r_[0, np.cumsum(known)][np.r_[starts, len(words)]]
                 lengths, n = np.diff(at), len(bounds) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(at[bounds].astype(np.int32), words.view(np.int64)),
+                    [pa.ListArray.from_arrays(at[bounds].astype(np.int32), words[known].view(np.int64)),
                      pa.ListArray.from_arrays(bounds.astype(np.int32), lengths.astype(np.int64)),
                      batch.column(1).slice(first, n), batch.column(2).slice(first, n)],
                     names=["words", "lengths", "label", "weight"])
 
-    rows = (labelled_sample(documents, labels, id_col, text_col, label_col, most)
-            .mapInArrow(scan, "words array<bigint>, lengths array<bigint>, label int, weight double").toPandas())
-    return fit([np.asarray(w, np.int64).view(np.uint64) for w in rows["words"]], list(rows["lengths"]),
+    rows = sample.mapInArrow(scan, "words array<bigint>, lengths array<bigint>, label int, weight double").toPandas()
+    return fit(vocabulary, [np.asarray(w, np.int64).view(np.uint64) for w in rows["words"]], list(rows["lengths"]),
                rows["label"].to_numpy(), rows["weight"].to_numpy())
 
 

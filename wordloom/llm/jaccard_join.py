@@ -15,9 +15,10 @@ How the work stays bounded:
 * A token shared by up to ``PAIR_LIMIT`` classes is joined with itself; sizes and
   a 256-bit parity sketch drop most pairs inside the join, a larger sketch most
   of the others.
-* Classes that hang together by more frequent tokens (large groups of near
-  copies) are cut into blocks.  Each pair of blocks is one task, which compares whole sets
-  as matrices and returns only which classes hang together, not all pairs.
+* Classes that share a more frequent token (large groups of near copies) are
+  cut into blocks, and each pair of blocks is one task that compares sketches.
+* One partner of each class is verified first.  Then only pairs that these
+  links leave unconnected are, so a large group does not yield all its pairs.
 """
 
 from __future__ import annotations
@@ -155,57 +156,48 @@ def _whole_sets(texts: DataFrame, n: int, wanted) -> DataFrame:
     return texts.mapInArrow(scan, "key bigint, tokens array<bigint>")
 
 
-def linked_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each of the sets the first one that it hangs together with by links
-    among them.  Overlaps are counted as matrix products over the tokens that
-    at least two sets share, a few thousand tokens at a time."""
-    size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1
-    column = (np.cumsum(shared) - 1)[token[shared[token]]]
-    owner = owner[shared[token]]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
-    for start in range(0, int(shared.sum()), width):
-        i, j = np.searchsorted(column, [start, start + width])
-        part = np.zeros((len(sets), width), np.float32)
-        part[owner[i:j], column[i:j] - start] = 1
-        common += part @ part.T
-    linked = 100 * common >= percent * (size[:, None] + size - common)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        lower = np.where(linked, label, len(sets)).min(axis=1)
-        lower = lower[lower]
-        if (lower == label).all():
-            return label
-        label = lower
-
-
-def _links_in_groups(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the classes of frequent tokens, block against block.
-
-    Classes that hang together by such tokens are one group, so that each set
-    is sent once per block of its group and not once per token."""
-    lowest = tokens.groupBy("token").agg(F.min("key").alias("lowest"))
-    groups = connected_components(tokens.join(lowest, "token").select("key", "lowest"))
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("classes")), "component")
+def near_pairs(keys: np.ndarray, size: np.ndarray, sketch: np.ndarray, component: np.ndarray, percent: int,
+               every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of classes in different components whose sizes and sketches allow
+    them to be similar: all of them, or for each class only the first."""
+    sketch = sketch.view(np.uint64)  # of signed numbers numpy counts the bits of the absolute value
+    left, right = [], []
+    for i in range(1, len(keys)):
+        differ = np.bitwise_count(sketch[:i] ^ sketch[i]).sum(1, dtype=np.int64)
+        near = np.flatnonzero((differ * (100 + percent) <= (size[:i] + size[i]) * (100 - percent))
+                              & (np.minimum(size[:i], size[i]) * 100 >= np.maximum(size[:i], size[i]) * percent)
+                              & (component[:i] != component[i]))
+        near = near if every else near[:1]
+        left.append(keys[near])
+        right.append(np.full(len(near), keys[i]))
+    return np.concatenate([np.empty(0, np.int64), *left]), np.concatenate([np.empty(0, np.int64), *right])
+
+
+def _pairs_in_groups(tokens: DataFrame, classes: DataFrame, components: DataFrame | None, percent: int) -> DataFrame:
+    """Candidate pairs among the classes of frequent tokens, found block against
+    block by their sketches: the first partner of each class, or with
+    ``components`` all pairs that these do not connect yet."""
     blocks = F.ceil(F.col("classes") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = (sized.withColumn("own", own)
-             .select("component", F.col("node").alias("key"), "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("component", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
+    own = F.pmod(F.xxhash64("key"), blocks).cast("int")
+    dealt = (tokens.withColumn("own", own)
+             .select("token", "key", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+             .select("token", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    described = classes.select("key", "n", "sketch")
+    every = components is not None
+    if every:
+        described = described.join(components, F.col("key") == F.col("node"), "left").drop("node")
+    else:
+        described = described.withColumn("component", F.col("key"))
+
+    def pair(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("key")
         keys = rows["key"].to_numpy(np.int64)
-        first = keys[linked_in_block(list(rows["tokens"]), percent)]
-        return pd.DataFrame({"a": keys, "b": first})[keys != first]
+        left, right = near_pairs(keys, rows["n"].to_numpy(np.int64), np.stack(rows["sketch"].to_list()),
+                                 rows["component"].to_numpy(np.int64), percent, every)
+        return pd.DataFrame({"key_l": left, "key_r": right})
 
-    return (dealt.join(sets, "key").groupBy("component", "i", "j")
-            .applyInPandas(link, "a bigint, b bigint").distinct())
+    return (dealt.join(described.withColumn("component", F.coalesce("component", "key")), "key")
+            .groupBy("token", "i", "j").applyInPandas(pair, "key_l bigint, key_r bigint").distinct())
 
 
 def _candidate_pairs(tokens: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -228,18 +220,24 @@ def _candidate_pairs(tokens: DataFrame, classes: DataFrame, percent: int) -> Dat
     return (pairs.join(of("l"), "key_l").join(of("r"), "key_r").filter(may_differ(differ)).select("key_l", "key_r"))
 
 
-def _links_of_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar."""
+def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar.  Sets are made only of the
+    documents that stand for these classes."""
+    pairs = save_intermediate(pairs.distinct(), "pairs")
+    compared = pairs.select("key_l").union(pairs.select("key_r")).distinct()
+    needed = compared.join(classes, F.col("key_l") == F.col("key")).select("doc")
+    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(needed, "doc"))
+    sets = save_intermediate(_whole_sets(texts, words, wanted), "whole-sets")
     of = lambda side: sets.select(F.col("key").alias(f"key_{side}"), F.col("tokens").alias(f"tokens_{side}"))
     common = F.size(F.array_intersect("tokens_l", "tokens_r"))
-    return (pairs.join(of("l"), "key_l").join(of("r"), "key_r")
-            .filter(common * 100 >= (F.size("tokens_l") + F.size("tokens_r") - common) * percent)
-            .select(F.col("key_l").alias("a"), F.col("key_r").alias("b")))
+    return save_intermediate(
+        pairs.join(of("l"), "key_l").join(of("r"), "key_r")
+        .filter(common * 100 >= (F.size("tokens_l") + F.size("tokens_r") - common) * percent)
+        .select(F.col("key_l").alias("a"), F.col("key_r").alias("b")), "links")
 
 
-def _unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different components of the links."""
-    found = connected_components(links)
+def _unconnected(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
     of = lambda side: found.select(F.col("node").alias(f"key_{side}"), F.col("component").alias(f"in_{side}"))
     return (pairs.join(of("l"), "key_l", "left").join(of("r"), "key_r", "left")
             .filter(F.coalesce("in_l", "key_l") != F.coalesce("in_r", "key_r")).select("key_l", "key_r"))
@@ -275,17 +273,13 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     rare, common = sized.filter(F.col("classes") <= PAIR_LIMIT), sized.filter(F.col("classes") > PAIR_LIMIT)
     pairs = save_intermediate(_candidate_pairs(rare, classes, percent), "pairs")
 
-    # Whole sets are needed of the documents that stand for these classes.
-    compared = pairs.select("key_l").union(pairs.select("key_r")).union(common.select("key")).distinct()
-    needed = compared.join(classes, F.col("key_l") == F.col("key")).select("doc")
-    wanted = spark.sparkContext.broadcast(key_filter(needed, "doc"))
-    sets = save_intermediate(_whole_sets(texts, words, wanted), "whole-sets")
     # Most candidates are links, so one partner of each class comes first, and
     # then only pairs that are not yet connected.
-    nearest = pairs.groupBy("key_r").agg(F.min("key_l").alias("key_l"))
-    first_links = save_intermediate(_links_of_pairs(nearest, sets, percent), "first-links")
-    links = (first_links.union(_links_of_pairs(_unconnected(pairs, first_links), sets, percent))
-             .union(_links_in_groups(common, sets, percent)))
+    nearest = pairs.groupBy("key_r").agg(F.min("key_l").alias("key_l")).select("key_l", "key_r")
+    first = _links(nearest.union(_pairs_in_groups(common, classes, None, percent)), texts, classes, words, percent)
+    found = connected_components(first)
+    rest = _unconnected(pairs, found).union(_pairs_in_groups(common, classes, found, percent))
+    links = first.union(_links(rest, texts, classes, words, percent))
     docs = classes.select("key", "doc")
     by_document = (links.join(docs.select(F.col("key").alias("a"), F.col("doc").alias("from")), "a")
                    .join(docs.select(F.col("key").alias("b"), F.col("doc").alias("to")), "b").select("from", "to"))

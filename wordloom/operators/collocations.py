@@ -4,10 +4,11 @@ From pair counts (``bigram_counts``) each pair gets its first word's
 position-1 count c1, its second word's position-2 count c2 and its decade's
 total n; NPMI follows, then the decade's NPMI sum and the pair's share of
 it.  Per-decade tables have at most one row per decade and are broadcast;
-word counts are joined by a shuffle join on (decade, word), where adaptive
-execution splits the partitions of very frequent words.  The per-decade cap
-is a ranking window with a limit, which Spark runs as a partial top-k
-before the shuffle, so no task ever holds a whole decade.
+word counts are saved and then joined by a shuffle join on (decade, word),
+where adaptive execution splits the partitions of very frequent words.  The
+per-decade cap is a ranking window with a limit, which Spark runs as a partial
+top-k before the shuffle; longer lists are ranked in chunks of NPMI.  So no task
+ever holds a whole decade.
 """
 
 from __future__ import annotations
@@ -19,15 +20,22 @@ from wordloom.functions import scores as S
 from wordloom.operators import ngrams as G
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.ranking import ordinal_within_groups
-from wordloom.session import shared_dir
+from wordloom.session import save_intermediate
 
 DEFAULT_K = 100
 DEFAULT_SCORE_K = 99
 
+# Up to this many rows per group Spark limits a ranking before its shuffle.
+SPARK_RANK_LIMIT = 1000
+
 
 def attach_word_counts(counts: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Give each pair c1 = count of (decade, 1, w1) and c2 = count of
-    (decade, 2, w2)."""
+    (decade, 2, w2).
+
+    The word counts are saved first: Spark splits a very frequent word's rows
+    only in a join whose inputs are not aggregated right below it."""
+    word_counts = save_intermediate(word_counts, "word-counts")
     first = word_counts.filter(F.col("position") == 1).select(
         "decade", F.col("word").alias("w1"), F.col("count").alias("c1"))
     second = word_counts.filter(F.col("position") == 2).select(
@@ -83,18 +91,37 @@ def _decade_order():
     return [F.desc(S.rank_score(F.col("npmi"))), F.col("w1"), F.col("w2")]
 
 
+def _npmi_chunk() -> Column:
+    """Bands of rounded NPMI, 0.001 wide, from the strongest."""
+    return F.floor((F.lit(1.0) - S.rank_score(F.col("npmi"))) * 1000).cast("int")
+
+
+def _first_per_decade(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first k rows of each decade in ``order``, which starts with the
+    highest rounded NPMI; ``rank`` numbers them from 1."""
+    if k <= SPARK_RANK_LIMIT:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("decade").orderBy(*order)))
+    else:
+        ranked = ordinal_within_groups(rows, ["decade"], _npmi_chunk(), order, "rank")
+    return ranked.filter(F.col("rank") <= k).select(*rows.columns, F.col("rank").cast("int"))
+
+
 def top_pairs_per_decade(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The k best pairs of each decade by rounded NPMI, ties by w1 then w2;
     ``rank`` numbers them from 1."""
-    w = Window.partitionBy("decade").orderBy(*_decade_order())
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return _first_per_decade(scored, _decade_order(), k)
 
 
 def top_scores_per_decade(scored: DataFrame, k: int = DEFAULT_SCORE_K) -> DataFrame:
     """Every pair holding one of the k best distinct rounded NPMI values of
-    its decade; ``rank`` is the dense rank of its value."""
-    w = Window.partitionBy("decade").orderBy(F.desc(S.rank_score(F.col("npmi"))))
-    return scored.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k)
+    its decade; ``rank`` is the dense rank of its value.
+
+    Only the distinct values are ranked, so pairs that tie, however many,
+    need not meet in one task."""
+    score = S.rank_score(F.col("npmi"))
+    values = scored.select("decade", score.alias("npmi")).distinct()
+    ranks = _first_per_decade(values, [F.desc("npmi")], k).withColumnRenamed("npmi", "_score")
+    return scored.withColumn("_score", score).join(ranks, ["decade", "_score"]).select(*scored.columns, "rank")
 
 
 def filter_by_thresholds(scored: DataFrame, min_npmi: float, min_rel_npmi: float) -> DataFrame:
@@ -157,10 +184,9 @@ def select_collocations(scored: DataFrame, min_npmi: float, min_rel_npmi: float,
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its
-    lineage, for a result that several later stages read."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute pair counts once into the shared folder, as columns with known
+    sizes, because several later stages read them."""
+    return save_intermediate(df, "pair-counts")
 
 
 def extract_collocations(lines: DataFrame, stop_words: DataFrame, min_npmi: float,
@@ -205,8 +231,7 @@ def collocates_of_word(scored: DataFrame, word: str) -> DataFrame:
     a very frequent word does not put a whole decade into one task."""
     rows = drop_perfect_pairs(scored).filter((F.col("w1") == word) | (F.col("w2") == word))
     rows = rows.withColumn("position", F.when(F.col("w1") == word, 1).otherwise(2))
-    chunk = F.floor((F.lit(1.0) - S.rank_score(F.col("npmi"))) * 1000).cast("int")
-    ranked = ordinal_within_groups(rows, ["decade"], chunk, _decade_order(), "rank")
+    ranked = ordinal_within_groups(rows, ["decade"], _npmi_chunk(), _decade_order(), "rank")
     return ranked.select("decade", "w1", "w2", "position", "npmi", "rel_npmi",
                          F.col("rank").cast("int"))
 

@@ -30,6 +30,9 @@ CASES = [
     (Q.decade_overview, R.DECADE_OVERVIEW_SQL, False),
     (Q.collocates_of_word, R.COLLOCATES_OF_WORD_SQL, False),
     (Q.collocation_persistence, R.COLLOCATION_PERSISTENCE_SQL, False),
+    (Q.decade_vocabulary_growth, R.VOCABULARY_GROWTH_SQL, False),
+    (Q.word_usage_shift_per_decade, R.USAGE_SHIFT_SQL, False),
+    (Q.top_collocations_per_word_family, R.FAMILY_COLLOCATIONS_SQL, False),
     (Q.persist_ngram_stages, R.RELATIVE_NPMI_SQL, False),
     (Q.rescore_collocations_from_saved_stages, R.RESCORED_COLLOCATIONS_SQL, True),
 ]
@@ -53,6 +56,9 @@ ODD_CASES = [
     (Q.extract_collocations, R.COLLOCATIONS_SQL, True),
     (Q.extract_collocations_by_score_rank, R.COLLOCATIONS_BY_SCORE_RANK_SQL, True),
     (Q.decade_overview, R.DECADE_OVERVIEW_SQL, False),
+    (Q.decade_vocabulary_growth, R.VOCABULARY_GROWTH_SQL, False),
+    (Q.word_usage_shift_per_decade, R.USAGE_SHIFT_SQL, False),
+    (Q.top_collocations_per_word_family, R.FAMILY_COLLOCATIONS_SQL, False),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (Q.score_sentiment, R.SENTIMENT_SQL),
     (Q.detect_sarcasm, R.SARCASM_SQL),
     (Q.sentiment_color, R.COLORS_SQL),
+    (Q.rejects_per_reason_per_file, R.REJECTS_PER_REASON_SQL),
 ]
 
 

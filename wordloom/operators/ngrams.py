@@ -9,7 +9,8 @@ is combined before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.scores import parse_count, year_to_decade
@@ -21,6 +22,16 @@ REJECT_REASONS = ("too_few_fields", "bad_year", "bad_count", "not_a_pair", "empt
 
 DEFAULT_LANG = "heb"
 
+# Hebrew pronouns, prepositions, conjunctions, question words and frequent adverbs.
+HEBREW_FUNCTION_WORDS = """
+אני אתה את הוא היא אנחנו אנו אתם אתן הם הן זה זו זאת אלה אלו
+של שלי שלך שלו שלה שלנו שלהם אל על עם בין אצל ליד תחת מול נגד בלי עד מן לפני אחרי
+לי לך לו לה לנו להם בו בה בהם אותו אותה אותם אותי אותנו ממנו ממנה עליו עליה אליו אליה
+או גם אבל אך כי אם אלא כאשר כש לכן למרות בגלל כדי אשר
+מה מי איך איפה מתי למה מדוע כמה איזה לא אין יש כן רק עוד כבר מאוד כך כאן שם אז
+היה היתה היו יהיה להיות כל כמו יותר פחות
+"""
+
 
 def classify_ngram_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """All fields of every line plus ``reason``: NULL for a countable line,
@@ -88,6 +99,14 @@ def counted_bigrams(lines: DataFrame, value_col: str = "value") -> DataFrame:
             .select("decade", "w1", "w2", "match_count"))
 
 
+def default_stop_words(spark: SparkSession) -> DataFrame:
+    """Function words to leave out when the user brings no list: (lang, word)
+    with Spark's English list and ``HEBREW_FUNCTION_WORDS``."""
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    rows = [("eng", w) for w in english] + [("heb", w) for w in HEBREW_FUNCTION_WORDS.split()]
+    return spark.createDataFrame(rows, "lang string, word string")
+
+
 def stop_word_set(stop_words: DataFrame, lang: str = DEFAULT_LANG) -> DataFrame:
     """Distinct stop words of ``lang``, trimmed of surrounding white space."""
     return (stop_words

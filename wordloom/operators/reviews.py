@@ -11,7 +11,7 @@ All of this is row-wise work inside the scan's tasks; the only join
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.joins import checked_broadcast
@@ -50,15 +50,23 @@ def _variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _string_field(v: Column, name: str) -> Column:
+    """A field of a variant object if it is a JSON string, else NULL."""
+    return F.when(_variant_type(F.try_variant_get(v, f"$.{name}", "variant")) == "STRING",
+                  F.try_variant_get(v, f"$.{name}", "string"))
+
+
 def parse_lines(files: DataFrame) -> DataFrame:
-    """Add ``_reviews`` (the array of review variants, NULL for a bad line)
-    and ``line_reason`` (NULL, not_json or no_reviews)."""
+    """Add ``_reviews`` (the array of review variants, NULL for a bad line),
+    ``product`` (the line's title, if it is a string) and ``line_reason`` (NULL,
+    not_json or no_reviews)."""
     parsed = F.try_parse_json(F.col("line"))
     is_object = parsed.isNotNull() & F.col("line").rlike(_JSON_OBJECT_START)
     with_v = files.withColumn("_v", parsed).withColumn("_is_object", is_object)
     reviews = F.try_variant_get(F.col("_v"), "$.reviews", "array<variant>")
     return (with_v
             .withColumn("_reviews", F.when(F.col("_is_object"), reviews))
+            .withColumn("product", _string_field(F.col("_v"), "title"))
             .withColumn("line_reason",
                         F.when(~F.col("_is_object"), F.lit("not_json"))
                         .when(F.col("_reviews").isNull(), F.lit("no_reviews")))
@@ -82,16 +90,15 @@ def review_fields(e: Column) -> dict[str, Column]:
     text_ok = _variant_type(F.try_variant_get(e, "$.text", "variant")) == "STRING"
     text = F.try_variant_get(e, "$.text", "string")
     rating = _rating(e)
-    review_id = F.when(_variant_type(F.try_variant_get(e, "$.id", "variant")) == "STRING",
-                       F.try_variant_get(e, "$.id", "string"))
     reason = (F.when(~F.coalesce(link_ok, F.lit(False)), F.lit("bad_link"))
               .when(rating.isNull(), F.lit("bad_rating"))
               .when(~(F.coalesce(text_ok, F.lit(False)) & text.rlike(r"\S")), F.lit("bad_text")))
     return {
-        "review_id": review_id,
+        "review_id": _string_field(e, "id"),
         "link": F.try_variant_get(e, "$.link", "string"),
         "rating": rating,
         "text": text,
+        "date": _string_field(e, "date"),
         "reason": reason,
     }
 
@@ -100,9 +107,9 @@ def judged_reviews(files: DataFrame) -> DataFrame:
     """One row per element of every parsed ``reviews`` array with its typed
     fields and ``reason`` (NULL when the review is valid)."""
     lines = parse_lines(files).filter(F.col("line_reason").isNull())
-    elements = lines.select(*LINE_KEY, F.posexplode("_reviews").alias("pos", "_e"))
+    elements = lines.select(*LINE_KEY, "product", F.posexplode("_reviews").alias("pos", "_e"))
     fields = review_fields(F.col("_e"))
-    return elements.select(*LINE_KEY, F.col("pos").cast("int"),
+    return elements.select(*LINE_KEY, F.col("pos").cast("int"), "product",
                            *[c.alias(n) for n, c in fields.items()])
 
 
@@ -125,6 +132,22 @@ def review_rejects(files: DataFrame) -> DataFrame:
     return bad_lines.unionByName(bad_reviews)
 
 
+def rejects_per_reason(registered: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per file and reason, how many of its lines or reviews were rejected."""
+    counts = rejects.groupBy(*SUBMISSION_KEY, "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    return (counts.join(registered.select(*SUBMISSION_KEY, "path"), list(SUBMISSION_KEY))
+            .select(*SUBMISSION_KEY, "path", "reason", "rejects"))
+
+
+def first_arrivals(reviews: DataFrame) -> DataFrame:
+    """Each review id once, as it arrived first: by ``received_at``, then by the
+    review's key.  Reviews without an id are all kept."""
+    arrival = Window.partitionBy("review_id").orderBy("received_at", *REVIEW_KEY)
+    first = (reviews.filter(F.col("review_id").isNotNull()).withColumn("_nth", F.row_number().over(arrival))
+             .filter("_nth = 1").drop("_nth"))
+    return first.unionByName(reviews.filter(F.col("review_id").isNull()))
+
+
 def file_progress(registered: DataFrame, files: DataFrame, analyzed: DataFrame) -> DataFrame:
     """Per registered file: lines, bad lines, reviews (array elements),
     rejected reviews, expected (valid) reviews, analysed reviews and whether

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import collocations as C
 from wordloom.operators import ngrams as G
+from wordloom.operators import word_usage as U
 from wordloom.plans.tables import load_table, ngram_lines
 from wordloom.session import build_session, new_run_dir
 from wordloom.sources import ngram_io, stages
@@ -199,6 +200,28 @@ def write_collocations_text(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_io.read_collocations_text(spark, path)
 
 
+def extract_collocations_with_default_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest pairs when the user brings no stop-word list."""
+    return C.extract_collocations(ngram_lines(spark, folder), G.default_stop_words(spark),
+                                  DEFAULT_MIN_NPMI, DEFAULT_MIN_REL_NPMI)
+
+
+# --- word usage ------------------------------------------------------------
+
+def decade_vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return U.decade_vocabulary_growth(positional_word_counts(spark, folder))
+
+
+def word_usage_shift_per_decade(spark: SparkSession, folder: str) -> DataFrame:
+    return U.word_usage_shift(npmi_scores(spark, folder))
+
+
+def top_collocations_per_word_family(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    counts = _counts(spark, folder)
+    return U.top_collocations_per_family(counts, G.positional_word_counts(counts), G.decade_totals(counts),
+                                         load_table(spark, folder, "word_families"), k)
+
+
 # --- saved stages ----------------------------------------------------------
 
 STAGE_TABLES = ("pair_counts", "decade_totals", "decade_sums", "scores")
@@ -286,7 +309,7 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- production entry point ------------------------------------------------
 
-def run_collocation_job(spark: SparkSession, input_path: str, stop_words_path: str,
+def run_collocation_job(spark: SparkSession, input_path: str, stop_words_path: str | None,
                         output_path: str, quarantine_path: str, min_npmi: float,
                         min_rel_npmi: float, input_format: str = "text",
                         lang: str = G.DEFAULT_LANG, k: int | None = None,
@@ -294,7 +317,7 @@ def run_collocation_job(spark: SparkSession, input_path: str, stop_words_path: s
     """Run the whole collocation job and write its outputs.
 
     ``input_format`` is ``text`` or ``sequencefile``; ``stop_words_path`` is
-    a parquet table (lang, word).  Rejected lines go to ``quarantine_path``
+    a parquet table (lang, word), or None for the built-in lists.  Rejected lines go to ``quarantine_path``
     with their reason, the collocations to ``output_path`` as text lines.
     With ``stages_root`` the counting and scoring stages are saved there
     first and selection reads them back.  Any failure raises.
@@ -305,7 +328,7 @@ def run_collocation_job(spark: SparkSession, input_path: str, stop_words_path: s
         lines = ngram_io.read_ngram_sequencefile(spark, input_path)
     else:
         raise ValueError(f"unknown input format {input_format!r}")
-    stop_words = spark.read.parquet(stop_words_path)
+    stop_words = spark.read.parquet(stop_words_path) if stop_words_path else G.default_stop_words(spark)
     G.ngram_line_rejects(lines).write.mode("errorifexists").parquet(quarantine_path)
     if stages_root:
         save_stages(spark, lines, stop_words, stages_root, lang)
@@ -324,7 +347,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("min_rel_npmi", type=float, help="threshold on the share of the decade's NPMI sum")
     parser.add_argument("--input", required=True, help="folder of n-gram lines")
     parser.add_argument("--format", default="text", choices=["text", "sequencefile"])
-    parser.add_argument("--stop-words", required=True, help="parquet table of (lang, word)")
+    parser.add_argument("--stop-words", default=None,
+                        help="parquet table of (lang, word); without it built-in Hebrew and English lists are used")
     parser.add_argument("--lang", default=G.DEFAULT_LANG)
     parser.add_argument("--output", required=True, help="folder for collocation text lines")
     parser.add_argument("--quarantine", required=True, help="folder for rejected lines")

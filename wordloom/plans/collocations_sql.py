@@ -169,3 +169,53 @@ SELECT w1, w2, CAST(count(*) AS INTEGER) AS decades, min(decade) AS first_decade
 FROM top GROUP BY w1, w2
 """
 
+
+VOCABULARY_GROWTH_SQL = _CHAIN + """
+SELECT w.decade, count(*) FILTER (w.position = 1) AS first_words,
+       count(*) FILTER (w.position = 2) AS second_words,
+       count(*) FILTER (w.position = 1 AND p.word IS NULL) AS new_first_words,
+       count(*) FILTER (w.position = 2 AND p.word IS NULL) AS new_second_words
+FROM wc w LEFT JOIN wc p ON p.decade = w.decade - 10 AND p.position = w.position AND p.word = w.word
+GROUP BY w.decade
+"""
+
+USAGE_SHIFT_SQL = _CHAIN + """
+, entries AS (
+  SELECT decade, w1 AS word, 1 AS position, w2 AS partner, npmi FROM scored WHERE round(npmi, 9) > 0
+  UNION ALL
+  SELECT decade, w2, 2, w1, npmi FROM scored WHERE round(npmi, 9) > 0
+), profiles AS (
+  SELECT decade, word, count(*) AS partners, sum(npmi * npmi) AS norm FROM entries GROUP BY decade, word
+), common AS (
+  SELECT e.decade, e.word, count(*) AS shared, sum(e.npmi * p.npmi) AS product
+  FROM entries e JOIN entries p
+    ON p.decade = e.decade - 10 AND p.word = e.word AND p.position = e.position AND p.partner = e.partner
+  GROUP BY e.decade, e.word
+)
+SELECT a.decade, a.word, a.partners, b.partners AS prev_partners, coalesce(c.shared, 0) AS shared,
+       least(coalesce(c.product, 0) / (sqrt(a.norm) * sqrt(b.norm)), 1.0) AS similarity
+FROM profiles a JOIN profiles b ON b.decade = a.decade - 10 AND b.word = a.word
+LEFT JOIN common c ON c.decade = a.decade AND c.word = a.word
+"""
+
+FAMILY_COLLOCATIONS_SQL = _CHAIN + """
+, members AS (SELECT DISTINCT family, word FROM word_families), sides AS (
+  SELECT decade, 1 AS position, w1 AS word, w2 AS partner, c12 FROM counts
+  UNION ALL
+  SELECT decade, 2, w2, w1, c12 FROM counts
+), candidates AS (
+  SELECT family, decade, position, partner, CAST(sum(c12) AS BIGINT) AS c12
+  FROM sides JOIN members USING (word) GROUP BY ALL
+), family_counts AS (
+  SELECT family, decade, position, sum(count) AS cf FROM wc JOIN members USING (word) GROUP BY ALL
+), family_scores AS (
+  SELECT c.*, (ln(c12) + ln(n) - ln(cf) - ln(p.count)) / (-ln(CAST(c12 AS DOUBLE) / n)) AS npmi
+  FROM candidates c JOIN family_counts f USING (family, decade, position) JOIN totals USING (decade)
+  JOIN wc p ON p.decade = c.decade AND p.position = 3 - c.position AND p.word = c.partner
+  WHERE c12 > 0 AND c12 < n AND NOT (c12 = cf AND c12 = p.count)
+)
+SELECT family, decade, position, partner, c12, npmi,
+       CAST(row_number() OVER (PARTITION BY family, decade ORDER BY round(npmi, 9) DESC, partner, position)
+            AS INTEGER) AS rank
+FROM family_scores QUALIFY rank <= 100
+"""

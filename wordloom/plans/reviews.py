@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from wordloom.functions import review as RF
 from wordloom.operators import annotate as A
 from wordloom.operators import reviews as RV
+from wordloom.operators.collocations import extract_collocations
 from wordloom.plans.tables import load_table
 from wordloom.session import build_session, new_run_dir
-from wordloom.sources import review_io
+from wordloom.sources import ngram_io, review_io
 from wordloom.sources.text import read_named_lines
 
 KEY = list(RV.REVIEW_KEY)
@@ -210,6 +211,65 @@ def top_entities_per_type(spark: SparkSession, folder: str, k: int = 10) -> Data
             .select("type", "word", "mentions", F.col("rank").cast("int")))
 
 
+def entity_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity word and type, how many reviews mention it, and how many of
+    these have each sentiment."""
+    scored = A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder), KEY)
+    tagged = A.tag_entities(scored, _gazetteer(spark, folder), KEY)
+    mentioned = F.array_distinct(F.transform(
+        A.keep_entity_types(F.col("entities")), lambda e: F.struct(e["word"].alias("word"), e["type"].alias("type"))))
+    return tagged.select("sentiment", F.inline(mentioned)).groupBy("word", "type").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.count_if(F.col("sentiment") == s).alias(s.lower().replace(" ", "_"))
+          for s in ("Very negative", "Negative", "Neutral", "Positive", "Very positive")])
+
+
+def rejects_per_reason_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.rejects_per_reason(_registered(spark, folder), RV.review_rejects(_files(spark, folder)))
+
+
+def product_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and month: reviews, mean stars, sentiment and sarcasm.  A
+    review delivered again counts once; reviews without a readable month or
+    product form groups of their own."""
+    received = _registered(spark, folder).select(*RV.SUBMISSION_KEY, "received_at")
+    valid = RV.judged_reviews(_files(spark, folder)).filter(F.col("reason").isNull())
+    month = F.nullif(F.regexp_extract("date", r"^[0-9]{4}-(0[1-9]|1[0-2])", 0), F.lit(""))
+    scored = A.score_sentiment(valid, _lexicon(spark, folder), KEY).select(
+        *KEY, "review_id", "product", month.alias("month"), "rating", "sentiment")
+    once = RV.first_arrivals(scored.join(received, list(RV.SUBMISSION_KEY)))
+    sentiment = F.col("sentiment")
+    return once.groupBy("product", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating"),
+        F.count_if(sentiment.isin("Negative", "Very negative")).alias("negative"),
+        F.count_if(sentiment == "Neutral").alias("neutral"),
+        F.count_if(sentiment.isin("Positive", "Very positive")).alias("positive"),
+        F.count_if(RF.detect_sarcasm(F.col("rating"), sentiment)).alias("sarcastic"))
+
+
+def review_ngram_lines(reviews: DataFrame, registered: DataFrame) -> DataFrame:
+    """Neighbouring words of the reviews' sentences as n-gram lines: the pair,
+    the (UTC) year in which the review was received and the pair's count."""
+    words = F.transform(A.sentences(F.col("text")), A.word_tokens)
+    pairs = F.flatten(F.transform(words, lambda w: F.when(F.size(w) > 1, F.zip_with(
+        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1),
+        lambda first, second: F.concat(first, F.lit(" "), second))).otherwise(F.array().cast("array<string>"))))
+    year = F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy")
+    received = registered.select(*RV.SUBMISSION_KEY, year.alias("year"))
+    counted = (reviews.join(received, list(RV.SUBMISSION_KEY)).select("year", F.explode(pairs).alias("pair"))
+               .groupBy("pair", "year").agg(F.count(F.lit(1)).alias("n")))
+    return counted.select(F.concat_ws("\t", "pair", "year", F.col("n").cast("string")).alias("value"))
+
+
+def extract_collocations_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest English word pairs of the reviews.  Their counts are saved
+    as n-gram text files, which the collocation job then reads."""
+    path = new_run_dir(spark, "review-ngrams")
+    review_ngram_lines(_reviews(spark, folder), _registered(spark, folder)).write.text(path)
+    return extract_collocations(ngram_io.read_ngram_text(spark, path), load_table(spark, folder, "stop_words"),
+                                min_npmi=0.5, min_rel_npmi=0.0001, lang="eng")
+
+
 def gold_labels(labels: DataFrame, reviews: DataFrame) -> DataFrame:
     """Human labels of valid reviews: trimmed, matched case-insensitively to
     the five labels; ids whose labels disagree are dropped.  Columns:

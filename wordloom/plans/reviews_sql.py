@@ -111,3 +111,12 @@ SELECT client_id, file_key, line_no, pos, sentiment,
                       WHEN 'Very positive' THEN 'darkgreen' ELSE 'black' END AS color
 FROM labelled
 """
+
+REJECTS_PER_REASON_SQL = _CHAIN + """
+SELECT client_id, file_key, path, reason, count(*) AS rejects
+FROM (SELECT client_id, file_key, line_reason AS reason FROM lines WHERE line_reason IS NOT NULL
+      UNION ALL
+      SELECT client_id, file_key, reason FROM judged WHERE reason IS NOT NULL)
+JOIN registered USING (client_id, file_key)
+GROUP BY client_id, file_key, path, reason
+"""

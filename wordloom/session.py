@@ -8,6 +8,8 @@ partition counts, so the recommended settings are collected here.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +70,22 @@ def save_intermediate(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``save_intermediate`` for a table that only the ``with`` block reads: its
+    folder is removed at the end of the block, so it takes up no disk during
+    later steps.  Save what is derived from it before the block ends."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    remove_at_exit(spark, path)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Let the file system delete ``path``, made by this run, when the
     application ends."""

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.components import connected_components
 from wordloom.llm.membership import key_filter, may_contain
 from wordloom.llm.words import NOT_SPACE, HashedWords, hashed_words, mix
-from wordloom.session import save_intermediate
+from wordloom.session import passing_table, save_intermediate
 
 BUCKETS = 1 << 22
 FREQUENT_BUCKETS = 100_000
@@ -227,13 +227,13 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
     compared = pairs.select("key_l").union(pairs.select("key_r")).distinct()
     needed = compared.join(classes, F.col("key_l") == F.col("key")).select("doc")
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(needed, "doc"))
-    sets = save_intermediate(_whole_sets(texts, words, wanted), "whole-sets")
-    of = lambda side: sets.select(F.col("key").alias(f"key_{side}"), F.col("tokens").alias(f"tokens_{side}"))
     common = F.size(F.array_intersect("tokens_l", "tokens_r"))
-    return save_intermediate(
-        pairs.join(of("l"), "key_l").join(of("r"), "key_r")
-        .filter(common * 100 >= (F.size("tokens_l") + F.size("tokens_r") - common) * percent)
-        .select(F.col("key_l").alias("a"), F.col("key_r").alias("b")), "links")
+    with passing_table(_whole_sets(texts, words, wanted), "whole-sets") as sets:
+        of = lambda side: sets.select(F.col("key").alias(f"key_{side}"), F.col("tokens").alias(f"tokens_{side}"))
+        return save_intermediate(
+            pairs.join(of("l"), "key_l").join(of("r"), "key_r")
+            .filter(common * 100 >= (F.size("tokens_l") + F.size("tokens_r") - common) * percent)
+            .select(F.col("key_l").alias("a"), F.col("key_r").alias("b")), "links")
 
 
 def _unconnected(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -262,14 +262,14 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     classes = (of_documents.filter("n > 0 and id is not null").groupBy("key")
                .agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("n", "b0", "b1", "b2", "b3", "sketch")]))
 
-    # Dealt by token once, for all of the steps up to the tokens that classes share.
-    prefixes = save_intermediate(
-        _prefixes(texts.filter("id is not null"), words, percent, frequent), "prefixes").repartition("token")
-    shared = (prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .filter("low < high").select("token"))
-    tokens = prefixes.join(shared, "token").distinct()
-    sized = save_intermediate(
-        tokens.join(tokens.groupBy("token").agg(F.count("*").alias("classes")), "token"), "shared-tokens")
+    with passing_table(_prefixes(texts.filter("id is not null"), words, percent, frequent), "prefixes") as saved:
+        # Dealt by token once, for all of the steps up to the tokens that classes share.
+        prefixes = saved.repartition("token")
+        shared = (prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                  .filter("low < high").select("token"))
+        tokens = prefixes.join(shared, "token").distinct()
+        sized = save_intermediate(
+            tokens.join(tokens.groupBy("token").agg(F.count("*").alias("classes")), "token"), "shared-tokens")
     rare, common = sized.filter(F.col("classes") <= PAIR_LIMIT), sized.filter(F.col("classes") > PAIR_LIMIT)
     pairs = save_intermediate(_candidate_pairs(rare, classes, percent), "pairs")
 

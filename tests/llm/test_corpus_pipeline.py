@@ -31,6 +31,25 @@ def test_secrets_are_found_and_redacted(spark):
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == texts | {1: 'Set api_key = "[secret]" and go.'}
 
 
+def test_secrets_of_any_length_and_characters(spark):
+    # All credentials here are invented for this test.
+    texts = {
+        'password = "Tr0ub4dor&3"': 'password = "[secret]"',
+        "See postgres://admin:s3cretPw@db/main for it": "See postgres://admin:[secret]@db/main for it",
+        "redis://:p@ssW0rd@cache:6379/0": "redis://:[secret]@cache:6379/0",
+        'passphrase: "correct horse battery staple", ok': 'passphrase: "[secret]", ok',
+        "PASSPHRASE=correct-horse-battery-staple\nHOST=db": "PASSPHRASE=[secret]\nHOST=db",
+        "x?token=qW3rTy!&user=bob": "x?token=[secret]&user=bob",
+    }
+    harmless = ["password: required", "auth = true", "password=${DB_PASS}", "PASSWORD=\nHOST=db", "Author: Smith",
+                "http://host:8080/x/@user", "auth_url = https://example.org/path"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *harmless])], "doc_id bigint, text string")
+    dictionary = secrets.dictionary_words()
+    found = secrets.find_secrets(df, secrets.train(secrets.starter_findings(spark), dictionary), dictionary)
+    cleaned = [r["text"] for r in secrets.redact(df, found).orderBy("doc_id").collect()]
+    assert cleaned == [*texts.values(), *harmless]
+
+
 def test_pipeline(spark, tmp_path):
     rng = random.Random(5)
     item = prose(rng, 15)

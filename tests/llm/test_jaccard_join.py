@@ -1,9 +1,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from wordloom.llm.jaccard_join import similar_documents
+from wordloom.llm.jaccard_join import _links, set_key, shingle_sets, similar_documents
+from wordloom.llm.membership import FILTER_BITS
+from wordloom.llm.words import NOT_SPACE, hashed_words
 
 
 def brute_force(rows, n, percent):
@@ -56,3 +59,14 @@ def test_no_rows_and_rows_without_id(spark):
     assert similar_documents(spark.createDataFrame([], schema)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (2, "a b c d e f"), (5, "a b c d e f")], schema)
     assert sorted(map(tuple, similar_documents(rows).collect()), key=str) == [(2, 2, 2), (5, 2, 2), (None, 2, None)]
+
+
+def test_copies_whose_ids_share_filter_bits_are_compared_once(spark):
+    one = " ".join(f"w{i}" for i in range(60))
+    rows = [(side + copy * FILTER_BITS, one + " more" * side) for copy in range(5) for side in (0, 1)]
+    texts = spark.createDataFrame(rows, "id bigint, text string")
+    key = lambda text: set_key(next(iter(shingle_sets(next(iter(hashed_words(pa.array([text]), NOT_SPACE))), 3))))
+    keys = [key(rows[0][1]), key(rows[1][1])]
+    classes = spark.createDataFrame([(keys[0], 0), (keys[1], 1)], "key bigint, doc bigint")
+    pairs = spark.createDataFrame([tuple(keys)], "key_l bigint, key_r bigint")
+    assert _links(pairs, texts, classes, 3, 80).count() == 1

@@ -229,6 +229,7 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(needed, "doc"))
     common = F.size(F.array_intersect("tokens_l", "tokens_r"))
     with passing_table(_whole_sets(texts, words, wanted), "whole-sets") as sets:
+        sets = sets.dropDuplicates(["key"])  # copies whose ids share bits of the filter pass as well
         of = lambda side: sets.select(F.col("key").alias(f"key_{side}"), F.col("tokens").alias(f"tokens_{side}"))
         return save_intermediate(
             pairs.join(of("l"), "key_l").join(of("r"), "key_r")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import quality, secrets, toxicity
 from wordloom.llm.decontaminate import find_test_items
+from wordloom.llm.filter_audit import audit_filters
 from wordloom.llm.jaccard_join import similar_documents
 from wordloom.llm.mixing import mix_sources
 from wordloom.llm.order_minhash import add_fingerprint, as_text, likeness, with_next
@@ -97,3 +98,8 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.find_secrets(load_table(spark, folder, "documents"), model, dictionary, path_col="source")
     return found.select("doc_id", "piece", F.length("candidate").alias("length"),
                         F.sha2("candidate", 256).alias("candidate_sha256"), "score", "secret")
+
+
+def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_filters(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))

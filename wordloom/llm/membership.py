@@ -1,9 +1,9 @@
-"""A fixed-size filter that says which 64-bit keys may be in a table.
+"""A filter of bounded size that says which 64-bit keys may be in a table.
 
 Scans of a whole corpus often need only the few rows whose key occurs in
-another table.  The filter has the same size for any number of keys, so it can
-be sent to every task; a key that is in the table always passes, and the few
-others that pass are removed by the join that follows.
+another table.  The filter grows with the number of keys up to 32 MB, so it can
+be sent to every task; a key that is in the table always passes, and the
+others that pass are removed by the step that follows.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
+MOST_FILTER_BITS = 1 << 28
+BITS_PER_KEY = 16
 
 
-def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
-    """The filter over the bigint ``column``: ``bits`` / 64 words, filled by a
-    distributed aggregation."""
+def key_filter(keys: DataFrame, column: str) -> np.ndarray:
+    """The filter over the bigint ``column``: 64-bit words filled by a
+    distributed aggregation, at least ``FILTER_BITS`` / 64 of them."""
+    bits = min(MOST_FILTER_BITS, max(FILTER_BITS, 1 << (keys.count() * BITS_PER_KEY).bit_length()))
     slot = F.col(column).bitwiseAND(bits - 1)
     words = (keys.filter(F.col(column).isNotNull())
              .groupBy(F.shiftright(slot, 6).cast("int").alias("word"))

@@ -13,6 +13,7 @@ from wordloom.llm.filter_audit import audit_filters
 from wordloom.llm.jaccard_join import similar_documents
 from wordloom.llm.mixing import mix_sources
 from wordloom.llm.order_minhash import add_fingerprint, as_text, likeness, with_next
+from wordloom.llm.repeated_passages import remove_repeated_passages
 from wordloom.llm.token_counts import count_tokens
 from wordloom.llm.warc import archive_and_read_back
 from wordloom.plans.tables import load_table
@@ -103,3 +104,10 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each source, in every order."""
     return audit_filters(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+
+
+def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words or more that
+    an earlier document holds."""
+    return remove_repeated_passages(load_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

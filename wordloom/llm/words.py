@@ -46,6 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _VALUE = mix((_FOLD + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_EXACT_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 # Words are runs of anything but white space (space, tab to carriage return).
 NOT_SPACE = np.ones(256, bool)
@@ -92,6 +93,17 @@ def gram_hashes(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarra
     return mix(out[at] + np.uint64(n)), at
 
 
+def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` neighbouring elements, also of runs that cross
+    the end of a text; takes the same time for any ``n``."""
+    count = max(0, len(hashes) - n + 1)
+    powers, inverse = ((_POW, _INV) if len(hashes) <= SLICE_BYTES else
+                       (_powers(_R, len(hashes)), _powers(_R_INVERSE, len(hashes))))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[:len(hashes)], out=sums[1:])
+    return mix((sums[n:n + count] - sums[:count]) * inverse[:count] + np.uint64(n))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and each text's bounds in them; a
     missing text is empty."""
@@ -111,7 +123,7 @@ def text_slices(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         i = min(j, n)
 
 
-def _hash_block(data: np.ndarray, starts_text: np.ndarray, word_bytes: np.ndarray):
+def _hash_block(data: np.ndarray, starts_text: np.ndarray, word_bytes: np.ndarray, values: np.ndarray):
     """Word hashes of one block and where in it each word starts."""
     inside = word_bytes[data]
     begins = inside.copy()
@@ -125,7 +137,7 @@ def _hash_block(data: np.ndarray, starts_text: np.ndarray, word_bytes: np.ndarra
     n = len(data)
     powers, inverse = (_POW, _INV) if n <= SLICE_BYTES else (_powers(_R, n), _powers(_R_INVERSE, n))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUE[data] * powers[:n], out=sums[1:])
+    np.cumsum(values[data] * powers[:n], out=sums[1:])
     hashes = (sums[ends] - sums[begins]) * inverse[begins]
     return mix(hashes + (ends - begins).astype(np.uint64)), begins
 
@@ -147,21 +159,22 @@ def _cut(data: np.ndarray, at: int, stop: int, word_bytes: np.ndarray) -> int:
     return stop
 
 
-def hashed_words(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Iterator[HashedWords]:
+def hashed_words(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold_case: bool = True) -> Iterator[HashedWords]:
     """The hashed words of a text column, a few texts at a time; ASCII
-    capitals count as small letters."""
+    capitals count as small letters unless ``fold_case`` is False."""
+    values = _VALUE if fold_case else _EXACT_VALUE
     data, bounds = text_bytes(column)
     for i, j in text_slices(bounds):
         begin, stop = int(bounds[i]), int(bounds[j])
         if stop - begin <= SLICE_BYTES or j - i > 1:
             starts = bounds[i:j] - begin
-            hashes, at = _hash_block(data[begin:stop], starts[starts < stop - begin], word_bytes)
+            hashes, at = _hash_block(data[begin:stop], starts[starts < stop - begin], word_bytes, values)
             yield HashedWords(i, hashes, np.searchsorted(at, bounds[i:j + 1] - begin), at + begin)
             continue
         parts, block = [], begin
         while block < stop:
             end = _cut(data, block, stop, word_bytes)
-            hashes, at = _hash_block(data[block:end], np.array([0]), word_bytes)
+            hashes, at = _hash_block(data[block:end], np.array([0]), word_bytes, values)
             parts.append((hashes, at + block))
             block = end
         hashes, at = (np.concatenate(p) for p in zip(*parts))

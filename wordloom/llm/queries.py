@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wordloom.llm import quality, secrets, toxicity
 from wordloom.llm.decontaminate import find_test_items
 from wordloom.llm.filter_audit import audit_filters
 from wordloom.llm.jaccard_join import similar_documents
+from wordloom.llm.merkle_manifest import proof_digest, prove_rows, record_digest
 from wordloom.llm.mixing import mix_sources
 from wordloom.llm.order_minhash import add_fingerprint, as_text, likeness, with_next
 from wordloom.llm.repeated_passages import remove_repeated_passages
@@ -111,3 +113,17 @@ def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     an earlier document holds."""
     return remove_repeated_passages(load_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document checked against a manifest of hash trees per language; a
+    third of the documents is received with its capitals lost."""
+    fields = lambda text: record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    original = fields(F.col("text"))
+    rows = load_table(spark, folder, "documents").select(
+        "doc_id", "lang", original.alias("recorded"),
+        F.when(_fold(3) == 0, fields(lower)).otherwise(original).alias("received"))
+    return prove_rows(rows, "lang", "doc_id", "recorded", "received").select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))

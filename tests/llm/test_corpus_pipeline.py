@@ -3,8 +3,10 @@ credentials in them are invented."""
 
 import hashlib
 import random
+import time
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 from wordloom.llm import secrets
 
 SECRET = hashlib.sha256(b"made up").hexdigest()[:40]
@@ -50,14 +52,25 @@ def test_secrets_of_any_length_and_characters(spark):
     assert cleaned == [*texts.values(), *harmless]
 
 
+def test_long_list_of_addresses_is_scanned_in_time(spark):
+    # A megabyte without white space, and one made-up password in it.
+    text = ",".join(f'"http://10.0.{i % 256}.1:8080"' for i in range(40_000)) + ',"redis://:s3cretPw@cache"'
+    began = time.time()
+    found = spark.createDataFrame([(text,)], "text string").select(
+        F.regexp_extract_all("text", F.lit(f"({secrets.CANDIDATE})"), 1).alias("found"))
+    assert found.first()["found"] == ["s3cretPw"] and time.time() - began < 20
+
+
 def test_pipeline(spark, tmp_path):
     rng = random.Random(5)
     item = prose(rng, 15)
     texts = [prose(rng) if i % 3 else "$$$ 9999 >>> CLICK!!! " * rng.randrange(5, 40) for i in range(300)]
     texts += [texts[1], texts[2] + " more", f"{prose(rng)} {item} {prose(rng)}", f'{prose(rng)} password = "{SECRET}"',
               None, ""]
-    rows = [(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)]
-    kind = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    # The last columns have names that the stages use themselves.
+    rows = [(i, t, "en", "web", len(t or ""), *[7] * 6) for i, t in enumerate(texts)]
+    kind = ("doc_id bigint, text string, lang string, source string, n_chars bigint, "
+            "label int, weight int, size int, target int, key int, token int")
     spark.createDataFrame(rows, kind).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(0, 300, 2)], "doc_id bigint, quality int, toxic int") \
         .write.parquet(f"{tmp_path}/labels.parquet")
@@ -68,4 +81,4 @@ def test_pipeline(spark, tmp_path):
     assert set(out) == {i for i in range(300) if i % 3} | {303}
     assert SECRET not in out[303]["text"] and out[303]["text"].endswith('password = "[secret]"')
     assert out[303]["n_chars"] == len(out[303]["text"]) and out[1]["text"] == texts[1]
-    assert all(r["copies"] == 1 for r in out.values())
+    assert all((r["copies"], r["size"], r["mix_size"]) == (1, 7, len(r["text"].split())) for r in out.values())

@@ -4,7 +4,8 @@ import re
 import pyarrow as pa
 import pytest
 
-from wordloom.llm.jaccard_join import _links, set_key, shingle_sets, similar_documents
+from wordloom.llm.jaccard_join import (
+    _links, deal_unconnected, deal_with_pivots, set_key, shingle_sets, similar_documents)
 from wordloom.llm.membership import FILTER_BITS
 from wordloom.llm.words import NOT_SPACE, hashed_words
 
@@ -70,3 +71,27 @@ def test_copies_whose_ids_share_filter_bits_are_compared_once(spark):
     classes = spark.createDataFrame([(keys[0], 0), (keys[1], 1)], "key bigint, doc bigint")
     pairs = spark.createDataFrame([tuple(keys)], "key_l bigint, key_r bigint")
     assert _links(pairs, texts, classes, 3, 80).count() == 1
+
+
+def test_large_group_of_near_copies_is_one_component(spark):
+    """5,000 made-up near copies of one text."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(5000):
+        copy = list(base)
+        for _ in range(2):
+            copy[rng.randrange(120)] = f"x{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(copy)))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8))
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
+def test_work_on_a_group_grows_with_its_size(spark):
+    group = lambda n: spark.range(n).selectExpr("1L token", "id key", f"{n}L classes")
+    assert deal_with_pivots(group(5000)).count() < 1.3 * 5000
+    assert deal_with_pivots(group(50_000)).count() < 1.3 * 50_000
+    connected = spark.range(5000).selectExpr("id node", "0L component")
+    assert deal_unconnected(group(5000), connected).count() == 0
+    # 299 classes are apart from the others: one block of them against all blocks.
+    assert deal_unconnected(group(5000), connected.filter("node >= 300")).count() == 5000 + 299 * 10

@@ -16,9 +16,11 @@ How the work stays bounded:
   a 256-bit parity sketch drop most pairs inside the join, a larger sketch most
   of the others.
 * Classes that share a more frequent token (large groups of near copies) are
-  cut into blocks, and each pair of blocks is one task that compares sketches.
-* One partner of each class is verified first.  Then only pairs that these
-  links leave unconnected are, so a large group does not yield all its pairs.
+  cut into blocks.  Each block, together with a few pivots of the whole group,
+  looks for the closest partner of each of its classes by their sketches.
+* These partners are verified first.  What is then still apart from most of its
+  group is compared with the whole group; as a large group of near copies is
+  connected by then, its work grows with its size and not with its pairs.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ MAX_MATCHES = 4
 PAIR_LIMIT = 64
 SKETCH_BITS = 4096
 BLOCK = 512
+PIVOTS = 64
 
 
 def shingle_sets(words: HashedWords, n: int) -> Iterator[np.ndarray]:
@@ -156,48 +159,94 @@ def _whole_sets(texts: DataFrame, n: int, wanted) -> DataFrame:
     return texts.mapInArrow(scan, "key bigint, tokens array<bigint>")
 
 
-def near_pairs(keys: np.ndarray, size: np.ndarray, sketch: np.ndarray, component: np.ndarray, percent: int,
-               every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of classes in different components whose sizes and sketches allow
-    them to be similar: all of them, or for each class only the first."""
-    sketch = sketch.view(np.uint64)  # of signed numbers numpy counts the bits of the absolute value
-    left, right = [], []
-    for i in range(1, len(keys)):
-        differ = np.bitwise_count(sketch[:i] ^ sketch[i]).sum(1, dtype=np.int64)
-        near = np.flatnonzero((differ * (100 + percent) <= (size[:i] + size[i]) * (100 - percent))
-                              & (np.minimum(size[:i], size[i]) * 100 >= np.maximum(size[:i], size[i]) * percent)
-                              & (component[:i] != component[i]))
-        near = near if every else near[:1]
-        left.append(keys[near])
-        right.append(np.full(len(near), keys[i]))
-    return np.concatenate([np.empty(0, np.int64), *left]), np.concatenate([np.empty(0, np.int64), *right])
-
-
-def _pairs_in_groups(tokens: DataFrame, classes: DataFrame, components: DataFrame | None, percent: int) -> DataFrame:
-    """Candidate pairs among the classes of frequent tokens, found block against
-    block by their sketches: the first partner of each class, or with
-    ``components`` all pairs that these do not connect yet."""
+def _comparable(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Keys, sizes, sketches and components of classes, in the order of their keys."""
+    rows = rows.sort_values("key")
+    keys, size, component = (rows[name].to_numpy(np.int64) for name in ("key", "n", "component"))
+    sketch = np.stack(rows["sketch"].to_list()).view(np.uint64)  # numpy counts the bits of a signed number's absolute value
+    return keys, size, sketch, component
+
+
+def near(one: int, left: tuple, right: tuple, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which classes of ``right`` may be similar to the one of ``left``, by their sizes
+    and sketches, and are in another component; and how much the sketches differ."""
+    _, size, sketch, component = left
+    _, sizes, sketches, components = right
+    differ = np.bitwise_count(sketches ^ sketch[one]).sum(1, dtype=np.int64)
+    found = np.flatnonzero((differ * (100 + percent) <= (sizes + size[one]) * (100 - percent))
+                           & (np.minimum(sizes, size[one]) * 100 >= np.maximum(sizes, size[one]) * percent)
+                           & (components != component[one]))
+    return found, differ[found]
+
+
+def _pairs(left: list[int], right: list[int]) -> pd.DataFrame:
+    left, right = np.array(left, np.int64), np.array(right, np.int64)
+    return pd.DataFrame({"key_l": np.minimum(left, right), "key_r": np.maximum(left, right)})
+
+
+def deal_with_pivots(tokens: DataFrame) -> DataFrame:
+    """Classes of frequent tokens (token, key, classes) cut into blocks, each of which
+    also holds the group's pivots."""
     blocks = F.ceil(F.col("classes") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    dealt = (tokens.withColumn("own", own)
-             .select("token", "key", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("token", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    described = classes.select("key", "n", "sketch")
-    every = components is not None
-    if every:
-        described = described.join(components, F.col("key") == F.col("node"), "left").drop("node")
-    else:
-        described = described.withColumn("component", F.col("key"))
-
-    def pair(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("key")
-        keys = rows["key"].to_numpy(np.int64)
-        left, right = near_pairs(keys, rows["n"].to_numpy(np.int64), np.stack(rows["sketch"].to_list()),
-                                 rows["component"].to_numpy(np.int64), percent, every)
-        return pd.DataFrame({"key_l": left, "key_r": right})
-
-    return (dealt.join(described.withColumn("component", F.coalesce("component", "key")), "key")
-            .groupBy("token", "i", "j").applyInPandas(pair, "key_l bigint, key_r bigint").distinct())
+    is_pivot = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 20)) * F.col("classes") < PIVOTS << 20
+    return tokens.select("token", "key", F.explode(
+        F.when(is_pivot, F.sequence(F.lit(0), blocks - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("key"), blocks).cast("int")))).alias("block"))
+
+
+def _nearest_in_groups(tokens: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """For each class of a frequent token the closest class before it in its block."""
+    def closest(rows: pd.DataFrame) -> pd.DataFrame:
+        every = _comparable(rows)
+        left, right = [], []
+        for i in range(1, len(rows)):
+            found, differ = near(i, every, tuple(part[:i] for part in every), percent)
+            if len(found):
+                left.append(every[0][found[np.argmin(differ)]])
+                right.append(every[0][i])
+        return _pairs(left, right)
+
+    described = classes.select("key", "n", "sketch", F.col("key").alias("component"))
+    return (deal_with_pivots(tokens).join(described, "key").groupBy("token", "block")
+            .applyInPandas(closest, "key_l bigint, key_r bigint").distinct())
+
+
+def deal_unconnected(tokens: DataFrame, components: DataFrame) -> DataFrame:
+    """Of each group of classes that share a frequent token, those outside its
+    largest component (``is_rest``) in blocks ``i``, and all of them in blocks ``j``, so
+    that each pair of blocks meets.  A connected group has no rows."""
+    members = save_intermediate(
+        tokens.select("token", "key").join(components.withColumnRenamed("node", "key"), "key", "left")
+        .withColumn("component", F.coalesce("component", "key")), "members")
+    parts = members.groupBy("token", "component").agg(F.count("*").alias("size"))
+    groups = save_intermediate(
+        parts.groupBy("token").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+        .select("token", F.col("main.component").alias("main"), "all", (F.col("all") - F.col("main.size")).alias("rest"))
+        .filter("rest > 0"), "open-groups")
+    placed = members.join(groups, "token")
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+    own = lambda size: F.pmod(F.xxhash64("key"), blocks(size)).cast("int")
+    each = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    return (placed.select("token", "key", "component", F.lit(False).alias("is_rest"), own("all").alias("j"), each("rest").alias("i"))
+            .unionByName(placed.filter("component != main").select(
+                "token", "key", "component", F.lit(True).alias("is_rest"), own("rest").alias("i"), each("all").alias("j"))))
+
+
+def _unconnected_in_groups(tokens: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes that share a frequent token, may be similar and are not
+    connected."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = [], []
+        if rows["is_rest"].nunique() == 2:
+            rest, every = (_comparable(rows[rows["is_rest"] == side]) for side in (True, False))
+            for i, key in enumerate(rest[0]):
+                found = every[0][near(i, rest, every, percent)[0]]
+                left += [key] * len(found)
+                right += found.tolist()
+        return _pairs(left, right)
+
+    return (deal_unconnected(tokens, components).join(classes.select("key", "n", "sketch"), "key").groupBy("token", "i", "j")
+            .applyInPandas(compare, "key_l bigint, key_r bigint").distinct())
 
 
 def _candidate_pairs(tokens: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -225,7 +274,7 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
     documents that stand for these classes."""
     pairs = save_intermediate(pairs.distinct(), "pairs")
     compared = pairs.select("key_l").union(pairs.select("key_r")).distinct()
-    needed = compared.join(classes, F.col("key_l") == F.col("key")).select("doc")
+    needed = save_intermediate(compared.join(classes, F.col("key_l") == F.col("key")).select("doc"), "compared")
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(needed, "doc"))
     common = F.size(F.array_intersect("tokens_l", "tokens_r"))
     with passing_table(_whole_sets(texts, words, wanted), "whole-sets") as sets:
@@ -255,13 +304,15 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     nothing.  Ids are integers; a row without an id keeps a null component."""
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    described = save_intermediate(_described(texts, words), "sets")
-    top = (described.groupBy("bucket").agg(F.sum("count").alias("count")).filter("bucket is not null")
-           .orderBy(F.desc("count"), "bucket").limit(FREQUENT_BUCKETS).toPandas())
+    with passing_table(_described(texts, words), "sets") as described:
+        top = (described.groupBy("bucket").agg(F.sum("count").alias("count")).filter("bucket is not null")
+               .orderBy(F.desc("count"), "bucket").limit(FREQUENT_BUCKETS).toPandas())
+        of_documents = save_intermediate(described.filter("bucket is null").select("id", "n", "key"), "document-sets")
+        classes = save_intermediate(
+            described.filter("bucket is null and n > 0 and id is not null").groupBy("key")
+            .agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("n", "b0", "b1", "b2", "b3", "sketch")]),
+            "classes")
     frequent = spark.sparkContext.broadcast((top["bucket"].to_numpy(np.int64), top["count"].to_numpy(np.int64)))
-    of_documents = described.filter("bucket is null")
-    classes = (of_documents.filter("n > 0 and id is not null").groupBy("key")
-               .agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("n", "b0", "b1", "b2", "b3", "sketch")]))
 
     with passing_table(_prefixes(texts.filter("id is not null"), words, percent, frequent), "prefixes") as saved:
         # Dealt by token once, for all of the steps up to the tokens that classes share.
@@ -277,9 +328,9 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # Most candidates are links, so one partner of each class comes first, and
     # then only pairs that are not yet connected.
     nearest = pairs.groupBy("key_r").agg(F.min("key_l").alias("key_l")).select("key_l", "key_r")
-    first = _links(nearest.union(_pairs_in_groups(common, classes, None, percent)), texts, classes, words, percent)
+    first = _links(nearest.union(_nearest_in_groups(common, classes, percent)), texts, classes, words, percent)
     found = connected_components(first)
-    rest = _unconnected(pairs, found).union(_pairs_in_groups(common, classes, found, percent))
+    rest = _unconnected(pairs, found).union(_unconnected_in_groups(common, classes, found, percent))
     links = first.union(_links(rest, texts, classes, words, percent))
     docs = classes.select("key", "doc")
     by_document = (links.join(docs.select(F.col("key").alias("a"), F.col("doc").alias("from")), "a")

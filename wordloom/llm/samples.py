@@ -24,4 +24,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, id_col: str, text_c
                      .withColumn("weight", F.lit(weight)))
     # At most ``most`` small rows, so they can be sent everywhere.
     chosen = F.broadcast(parts[0].union(parts[1]))
-    return documents.join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "label", "weight")
+    texts = documents.select(F.col(id_col).alias("_document"), F.col(text_col).alias("text"))
+    return texts.join(chosen, F.col("_document") == F.col("_id")).select("text", "label", "weight")

@@ -39,7 +39,8 @@ _BEHIND_NAME = rf"""(?<=[=:>\s"'`])(?<={_ASSIGNED}["'`]?{_SCHEME})(?<={_NAME}{_A
 _NO_VALUE = r"""(?![=>\s"'`]|\w+://|[\[{(]+["'\s]|(?i:bearer|basic|token)\s+\S|(?<=\n\s{0,9})[\w.-]+["']?\s*[=:])"""
 _QUOTED = "|".join(rf"(?<={q})(?:\S+?(?<!\\)(?={q})|(?![^{q}\r\n]*?{_RUN})[^=:\r\n]+?(?<!\\)(?={q}))" for q in "\"'`")
 _UNQUOTED = r"""\S+?(?=[&;,][\w.-]+=|[.,;)\]}>"'`]*(?:\s|\z))"""
-_IN_URL = r"(?<=:)(?<=://[^\s/?#@:]{0,200}:)(?!\d{1,5}[/?#])\S+?(?=@[^\s@/]*+(?!@))"
+# A password ends before quotes, angle brackets and the next address; otherwise long lists of addresses take very long.
+_IN_URL = r"(?<=:)(?<=://[^\s/?#@:]{0,200}:)(?!\d{1,5}[/?#])(?:(?!://)[^\s\"'`<>])+?(?=@[^\s@/]*+(?!@))"
 CANDIDATE = f"{_BEHIND_NAME}{_NO_VALUE}(?:{_QUOTED}|{_UNQUOTED})|{_IN_URL}|{_RUN}"
 PIECE = rf"\G(?s:.*?)({CANDIDATE})|\G(?s:.+)"
 NEIGHBOURS = 60

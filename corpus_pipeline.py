@@ -56,10 +56,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add how often each document goes into the training mix (``copies``) and
-    leave out those that don't."""
-    mixed = mix_sources(docs, weights=(1, 2, 3)).filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), "size", "source_size", "target", "copies", "taken").dropDuplicates(["_id"])
+    """Add how often each document goes into the training mix (``copies``), with the
+    sizes behind it, and leave out those that don't.  A column whose name the
+    documents have already gets ``mix_`` before it."""
+    added = [F.col(c).alias(f"mix_{c}" if c in docs.columns else c)
+             for c in ("size", "source_size", "target", "copies", "taken")]
+    mixed = (mix_sources(docs, weights=(1, 2, 3)).filter("copies > 0")
+             .select(F.col("doc_id").alias("_id"), *added).dropDuplicates(["_id"]))
     return docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 

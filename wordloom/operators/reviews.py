@@ -3,8 +3,9 @@
 A submission (client_id, file_key, path) names a JSON Lines file; every
 line holds a ``reviews`` array.  Lines are parsed once into Spark's VARIANT
 type, which keeps JSON types, so a rating given as the string "5" or as
-4.7 is told apart from a missing or non-numeric one, and each review is
-judged on its own: one bad review never loses the rest of its line.
+4.7 is told apart from a missing or non-numeric one.  Each review is judged on
+its own, and one that VARIANT refuses (it names a field twice, say) doesn't lose
+the rest of its line: the reviews of such a line are parsed one by one.
 All of this is row-wise work inside the scan's tasks; the only join
 (manifest to file lines) broadcasts the manifest after a size check.
 """
@@ -24,7 +25,8 @@ REVIEW_KEY = ("client_id", "file_key", "line_no", "pos")
 LINE_REJECT_REASONS = ("not_json", "no_reviews")
 REVIEW_REJECT_REASONS = ("bad_link", "bad_rating", "bad_text")
 
-_JSON_OBJECT_START = r"^[ \t\r\n]*\{"
+_BRACES = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -59,18 +61,24 @@ def _string_field(v: Column, name: str) -> Column:
 def parse_lines(files: DataFrame) -> DataFrame:
     """Add ``_reviews`` (the array of review variants, NULL for a bad line),
     ``product`` (the line's title, if it is a string) and ``line_reason`` (NULL,
-    not_json or no_reviews)."""
-    parsed = F.try_parse_json(F.col("line"))
-    is_object = parsed.isNotNull() & F.col("line").rlike(_JSON_OBJECT_START)
-    with_v = files.withColumn("_v", parsed).withColumn("_is_object", is_object)
-    reviews = F.try_variant_get(F.col("_v"), "$.reviews", "array<variant>")
-    return (with_v
-            .withColumn("_reviews", F.when(F.col("_is_object"), reviews))
-            .withColumn("product", _string_field(F.col("_v"), "title"))
-            .withColumn("line_reason",
-                        F.when(~F.col("_is_object"), F.lit("not_json"))
+    not_json or no_reviews).
+
+    A line is read as an array of one value, as the parser would otherwise not
+    notice what follows the object."""
+    as_array = F.when(F.col("line").rlike(_BRACES), F.concat(F.lit("["), "line", F.lit("]")))
+    pieces = F.when(F.col("_v").isNull() & as_array.isNotNull(), F.from_json(
+        as_array, "array<struct<title:string,reviews:array<string>>>", _STRICT))
+    one = F.col("_v").isNotNull() & F.try_variant_get("_v", "$[1]", "variant").isNull()
+    one_in_pieces = F.coalesce(F.size("_pieces") == 1, F.lit(False)) & F.get("_pieces", 0).isNotNull()
+    whole = F.try_variant_get("_v", "$[0]", "variant")
+    return (files.withColumn("_v", F.try_parse_json(as_array)).withColumn("_pieces", pieces)
+            .withColumn("_reviews", F.when(one, F.try_variant_get(whole, "$.reviews", "array<variant>")).when(
+                one_in_pieces, F.transform(F.get("_pieces", 0)["reviews"], F.try_parse_json)))
+            .withColumn("product", F.when(one, _string_field(whole, "title"))
+                        .when(one_in_pieces, F.get("_pieces", 0)["title"]))
+            .withColumn("line_reason", F.when(~one & ~one_in_pieces, F.lit("not_json"))
                         .when(F.col("_reviews").isNull(), F.lit("no_reviews")))
-            .drop("_v", "_is_object"))
+            .drop("_v", "_pieces"))
 
 
 def _rating(e: Column) -> Column:

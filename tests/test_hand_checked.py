@@ -168,7 +168,7 @@ def test_sentiment_negation_and_clamp(spark):
     texts = ["Not good at all. excellent", "excellent excellent", "never bad", "nothing here",
              "NO GOOD!"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    got = {r.id: (r.score, r.sentiment) for r in A.score_sentiment(df, lex, ["id"]).collect()}
+    got = {r.id: (r.score, r.sentiment) for r in A.score_sentiment(df, lex).collect()}
     assert got == {0: (-1, "Negative"), 1: (2, "Very positive"), 2: (1, "Positive"),
                    3: (0, "Neutral"), 4: (-1, "Negative")}
 
@@ -183,7 +183,7 @@ def test_entity_tagging_join_form_matches_brute_force(spark, monkeypatch):
     reviews = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     gaz = spark.createDataFrame(list(phrases.items()), "phrase string, entity_type string")
     got = {r.id: [(e.pos, e.word, e.type) for e in r.entities]
-           for r in A.tag_entities(reviews, gaz, ["id"]).collect()}
+           for r in A.tag_entities(reviews, gaz).collect()}
     for i, t in enumerate(texts):
         assert got[i] == brute_force_tags(t, phrases), t
 
@@ -193,7 +193,7 @@ def test_sentiment_join_form_matches_constant_form(spark, monkeypatch):
     texts = ["Not good at all. excellent", "excellent excellent", "never bad", "nothing here",
              "NO GOOD!"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    constant = {r.id: r.sentiment for r in A.score_sentiment(df, lex, ["id"]).collect()}
+    constant = {r.id: r.sentiment for r in A.score_sentiment(df, lex).collect()}
     monkeypatch.setattr(A, "MAX_LITERAL_ENTRIES", 0)
-    joined = {r.id: r.sentiment for r in A.score_sentiment(df, lex, ["id"]).collect()}
+    joined = {r.id: r.sentiment for r in A.score_sentiment(df, lex).collect()}
     assert joined == constant

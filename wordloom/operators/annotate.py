@@ -5,7 +5,8 @@ entities from a gazetteer of known phrases matched over the whole text.
 Both lookup tables are small and fixed: after a size check they are
 turned into map literals and applied row by row with higher-order
 functions, so annotation needs no shuffle and runs unchanged in batch and
-streaming jobs.  A lexicon too large for a literal is joined instead.
+streaming jobs.  A table too large for a literal is joined instead, once per
+different text; the call and the result are the same.
 These rules stand in for trained models; ``annotate_with_model`` runs a
 caller's model instead.
 """
@@ -61,6 +62,14 @@ def _small_table(df: DataFrame, limit: int | None = None):
     return rows
 
 
+# Two hashes that together stand for a text.
+_TEXT_KEY = ("_text_hash", "_text_check")
+
+
+def _with_text_key(df: DataFrame) -> DataFrame:
+    return df.withColumns({_TEXT_KEY[0]: F.xxhash64("text"), _TEXT_KEY[1]: F.xxhash64(F.lit(1), "text")})
+
+
 # --- sentences and tokens -------------------------------------------------
 
 def sentences(text: Column) -> Column:
@@ -120,7 +129,7 @@ def lexicon_score(words: Column, lexicon: dict[str, int]) -> Column:
     return F.aggregate(F.transform(words, signed), F.lit(0), lambda acc, x: acc + x)
 
 
-def score_sentiment(reviews: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
+def score_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``score`` (clamped to -2..2) and ``sentiment`` (five labels) from
     the first sentence of ``text`` and a (word, weight) lexicon."""
     rows = _small_table(lexicon.select("word", "weight"))
@@ -132,26 +141,24 @@ def score_sentiment(reviews: DataFrame, lexicon: DataFrame, key: Sequence[str])
                   .withColumn("score", clamp_score(lexicon_score(F.col("_sentiment_words"), table)))
                   .drop("_sentiment_words"))
     else:
-        scored = _score_by_join(reviews, lexicon, key, words)
+        scored = _score_by_join(reviews, lexicon, words)
     return scored.withColumn("sentiment", score_label(F.col("score")))
 
 
-def _score_by_join(reviews: DataFrame, lexicon: DataFrame, key: Sequence[str],
-                   words: Column) -> DataFrame:
+def _score_by_join(reviews: DataFrame, lexicon: DataFrame, words: Column) -> DataFrame:
     """Lexicon scores for a lexicon too large for a literal: the words of
-    each first sentence are joined to the lexicon and summed per review."""
-    key = list(key)
-    exploded = reviews.select(*key, F.posexplode(words).alias("_i", "_w"),
-                              words.alias("_words"))
-    negated = (F.col("_i") > 0) & F.get(F.col("_words"), F.col("_i") - 1).isin(*NEGATIONS)
-    hits = (exploded.join(checked_broadcast(lexicon.select(F.col("word").alias("_w"), "weight")),
-                          "_w")
-            .select(*key, F.when(negated, -F.col("weight")).otherwise(F.col("weight"))
-                    .alias("_x")))
-    sums = hits.groupBy(*key).agg(F.sum("_x").alias("_raw"))
-    return (reviews.join(sums, key, "left")
+    each first sentence are joined to the lexicon and summed per text."""
+    keyed, key = _with_text_key(reviews), list(_TEXT_KEY)
+    before = lambda w, i: F.when(i > 0, F.get(w, i - 1))
+    signed = F.transform(F.col("_words"), lambda word, i: F.struct(
+        word.alias("word"), F.coalesce(before(F.col("_words"), i).isin(*NEGATIONS), F.lit(False)).alias("negated")))
+    found = (keyed.select(*key, words.alias("_words")).dropDuplicates(key).select(*key, F.inline(signed))
+             .join(checked_broadcast(lexicon.select("word", "weight")), "word"))
+    sums = found.groupBy(*key).agg(
+        F.sum(F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight"))).alias("_raw"))
+    return (keyed.join(sums, key, "left")
             .withColumn("score", clamp_score(F.coalesce(F.col("_raw"), F.lit(0))))
-            .drop("_raw"))
+            .drop("_raw", *key))
 
 
 # --- entities -------------------------------------------------------------------
@@ -227,58 +234,46 @@ def with_entity_tags(df: DataFrame, tokens_col: str, out: str, phrases: dict[str
     return df.withColumn(out, F.aggregate(hits, init, step)["out"]).drop(matches)
 
 
-def tag_entities(reviews: DataFrame, gazetteer: DataFrame,
-                 key: Sequence[str] | None = None) -> DataFrame:
+def tag_entities(reviews: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add ``entities``: gazetteer matches over the whole ``text`` in text
-    order, one entry per token, repeats kept, all types.
-
-    A gazetteer too large for a map constant is joined instead; that form
-    needs ``key``, the columns that identify a review."""
+    order, one entry per token, repeats kept, all types."""
     rows = _small_table(gazetteer.select("phrase", "entity_type"))
-    tokens = reviews.withColumn("_entity_tokens", entity_tokens(F.col("text")))
     if rows is None:
-        if key is None:
-            raise ValueError("a large gazetteer is joined and needs the review key columns")
-        return _tag_by_join(tokens, gazetteer, list(key)).drop("_entity_tokens")
+        return _tag_by_join(reviews, gazetteer)
     phrases, first, longest = gazetteer_tables(rows)
+    tokens = reviews.withColumn("_entity_tokens", entity_tokens(F.col("text")))
     return with_entity_tags(tokens, "_entity_tokens", "entities", phrases, first,
                             longest).drop("_entity_tokens")
 
 
-def _tag_by_join(tokens: DataFrame, gazetteer: DataFrame, key: list[str]) -> DataFrame:
-    """Entity tags for a gazetteer too large for a constant: every phrase
-    that could start at each token is joined to the gazetteer, the matches
-    of each review are gathered (bounded by its own token count) and the
-    same greedy longest-first pass picks them."""
-    longest = gazetteer.select(F.max(F.size(F.split("phrase", " ", -1)))).first()[0] or 0
-    toks = F.col("_entity_tokens")
-    starts = tokens.select(*key, toks, F.posexplode(toks).alias("_i", "_t"))
-    candidates = starts.select(
-        *key, "_i", F.explode(F.sequence(F.lit(1), F.lit(int(max(longest, 1))))).alias("_len"),
-        toks).filter(F.col("_i") + F.col("_len") <= F.size(toks))
-    candidates = candidates.select(
-        *key, "_i", "_len",
-        F.array_join(F.slice(toks, F.col("_i") + 1, F.col("_len")), " ").alias("phrase"))
-    matches = candidates.join(gazetteer.select("phrase", "entity_type"), "phrase")
+def _tag_by_join(reviews: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Entity tags for a gazetteer too large for a constant.  Every run of tokens
+    that is short enough for a phrase is joined to the gazetteer; the matches of each
+    text are gathered (at most its own runs) and the same greedy longest-first pass
+    picks them."""
+    longest = gazetteer.select(F.max(F.size(F.split("phrase", " ", -1)))).first()[0] or 1
+    keyed, key, tokens = _with_text_key(reviews), list(_TEXT_KEY), F.col("_tokens")
+    runs = F.flatten(F.transform(tokens, lambda _, i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(longest), F.size(tokens) - i)),
+        lambda length: F.struct(i.alias("start"), (-length).alias("neg_len"),
+                                F.slice(tokens, i + 1, length).alias("words")))))
+    matches = (keyed.select(*key, entity_tokens(F.col("text")).alias("_tokens")).dropDuplicates(key)
+               .select(*key, F.inline(runs)).withColumn("phrase", F.array_join("words", " "))
+               .join(gazetteer.select("phrase", "entity_type"), "phrase"))
     found = matches.groupBy(*key).agg(F.sort_array(F.collect_list(
-        F.struct(F.col("_i").alias("start"), (-F.col("_len")).alias("neg_len"),
-                 F.col("entity_type").alias("type")))).alias("_found"))
-    joined = tokens.join(found, key, "left")
+        F.struct("start", "neg_len", "words", "entity_type"))).alias("_found"))
     init = F.struct(F.lit(0).alias("next"), F.array().cast(ENTITIES).alias("out"))
 
-    def step(state, m):
-        length = -m["neg_len"]
-        entries = F.transform(F.sequence(F.lit(0), length - 1), lambda k: F.struct(
-            (m["start"] + k).cast("int").alias("pos"),
-            F.get(toks, m["start"] + k).alias("word"), m["type"].alias("type")))
-        taken = F.struct((m["start"] + length).alias("next"),
+    def step(state, match):
+        entries = F.transform(match["words"], lambda word, k: F.struct(
+            (match["start"] + k).cast("int").alias("pos"), word.alias("word"), match["entity_type"].alias("type")))
+        taken = F.struct((match["start"] - match["neg_len"]).alias("next"),
                          F.concat(state["out"], entries).alias("out"))
-        return F.when(m["start"] < state["next"], state).otherwise(taken)
+        return F.when(match["start"] < state["next"], state).otherwise(taken)
 
-    found_list = F.coalesce(F.col("_found"), F.array().cast(
-        "array<struct<start:int,neg_len:int,type:string>>"))
-    return (joined.withColumn("entities", F.aggregate(found_list, init, step)["out"])
-            .drop("_found"))
+    tags = found.select(*key, F.aggregate("_found", init, step)["out"].alias("_tags"))
+    return (keyed.join(tags, key, "left")
+            .withColumn("entities", F.coalesce("_tags", F.array().cast(ENTITIES))).drop("_tags", *key))
 
 
 def keep_entity_types(entities: Column, types: Sequence[str] = DEFAULT_ENTITY_TYPES) -> Column:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from wordloom.functions import review as RF
 from wordloom.operators import annotate as A
 from wordloom.operators import reviews as RV
+from wordloom.operators import sentiment_model as M
 from wordloom.operators.collocations import extract_collocations
 from wordloom.plans.tables import load_table
-from wordloom.session import build_session, new_run_dir
+from wordloom.session import build_session, new_run_dir, save_intermediate
 from wordloom.sources import ngram_io, review_io
 from wordloom.sources.text import read_named_lines
 
@@ -53,8 +54,13 @@ def analyze(reviews: DataFrame, lexicon: DataFrame, gazetteer: DataFrame,
             types=A.DEFAULT_ENTITY_TYPES) -> DataFrame:
     """Sentiment, kept entities, colour and sarcasm verdict of every review
     (columns of ``analyze_reviews``)."""
-    scored = A.score_sentiment(reviews, lexicon, KEY)
-    tagged = A.tag_entities(scored, gazetteer, KEY)
+    return judge(A.score_sentiment(reviews, lexicon), gazetteer, types)
+
+
+def judge(labelled: DataFrame, gazetteer: DataFrame, types=A.DEFAULT_ENTITY_TYPES) -> DataFrame:
+    """What follows for reviews that have their ``sentiment``: kept entities, colour
+    and sarcasm verdict."""
+    tagged = A.tag_entities(labelled, gazetteer)
     sarcasm = RF.detect_sarcasm(F.col("rating"), F.col("sentiment"))
     return tagged.select(
         *KEY, "review_id", "link", "rating", "sentiment",
@@ -98,34 +104,34 @@ def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    return A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder), KEY).select(
+    return A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder)).select(
         *KEY, "score", "sentiment")
 
 
 def tag_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY).select(
+    return A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder)).select(
         *KEY, "entities")
 
 
 def keep_entity_types(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY)
+    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder))
     return tagged.select(*KEY, A.keep_entity_types(F.col("entities")).alias("entities"))
 
 
 def detect_sarcasm(spark: SparkSession, folder: str) -> DataFrame:
-    scored = A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder), KEY)
+    scored = A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder))
     sarcasm = RF.detect_sarcasm(F.col("rating"), F.col("sentiment"))
     return scored.select(*KEY, "rating", "sentiment", sarcasm.alias("sarcasm"),
                          RF.verdict(sarcasm).alias("verdict"))
 
 
 def sentiment_color(spark: SparkSession, folder: str) -> DataFrame:
-    scored = A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder), KEY)
+    scored = A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder))
     return scored.select(*KEY, "sentiment", RF.sentiment_color(F.col("sentiment")).alias("color"))
 
 
 def format_entities(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY)
+    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder))
     return tagged.select(*KEY, RF.format_entities(A.keep_entity_types(F.col("entities")))
                          .alias("entities_text"))
 
@@ -202,7 +208,7 @@ def sentiment_rating_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_entities_per_type(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder), KEY)
+    tagged = A.tag_entities(_reviews(spark, folder), _gazetteer(spark, folder))
     entries = tagged.select(F.explode(A.keep_entity_types(F.col("entities"))).alias("e"))
     mentions = entries.groupBy(F.col("e.type").alias("type"), F.col("e.word").alias("word")) \
         .agg(F.count(F.lit(1)).alias("mentions"))
@@ -214,8 +220,8 @@ def top_entities_per_type(spark: SparkSession, folder: str, k: int = 10) -> Data
 def entity_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity word and type, how many reviews mention it, and how many of
     these have each sentiment."""
-    scored = A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder), KEY)
-    tagged = A.tag_entities(scored, _gazetteer(spark, folder), KEY)
+    scored = A.score_sentiment(_reviews(spark, folder), _lexicon(spark, folder))
+    tagged = A.tag_entities(scored, _gazetteer(spark, folder))
     mentioned = F.array_distinct(F.transform(
         A.keep_entity_types(F.col("entities")), lambda e: F.struct(e["word"].alias("word"), e["type"].alias("type"))))
     return tagged.select("sentiment", F.inline(mentioned)).groupBy("word", "type").agg(
@@ -235,7 +241,7 @@ def product_review_trend(spark: SparkSession, folder: str) -> DataFrame:
     received = _registered(spark, folder).select(*RV.SUBMISSION_KEY, "received_at")
     valid = RV.judged_reviews(_files(spark, folder)).filter(F.col("reason").isNull())
     month = F.nullif(F.regexp_extract("date", r"^[0-9]{4}-(0[1-9]|1[0-2])", 0), F.lit(""))
-    scored = A.score_sentiment(valid, _lexicon(spark, folder), KEY).select(
+    scored = A.score_sentiment(valid, _lexicon(spark, folder)).select(
         *KEY, "review_id", "product", month.alias("month"), "rating", "sentiment")
     once = RV.first_arrivals(scored.join(received, list(RV.SUBMISSION_KEY)))
     sentiment = F.col("sentiment")
@@ -290,31 +296,52 @@ def evaluate_sentiment_against_labels(spark: SparkSession, folder: str) -> DataF
     reviews = _reviews(spark, folder)
     gold = gold_labels(load_table(spark, folder, "sentiment_labels"), reviews)
     scored = A.score_sentiment(reviews.join(gold.select("review_id"), "review_id"),
-                               _lexicon(spark, folder), KEY)
+                               _lexicon(spark, folder))
     predicted = scored.groupBy("review_id").agg(F.min("sentiment").alias("predicted"))
     return (gold.join(predicted, "review_id").groupBy("gold", "predicted")
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
-def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the sentiment classifier on the non-held-out gold reviews, save
-    it under the shared folder, reload it and label every valid review."""
-    from wordloom.operators import sentiment_model as M
+def save_sentiment_model(spark: SparkSession, folder: str, path: str) -> None:
+    """Learn the sentiment model from the gold reviews that are not held out, and
+    save it."""
     reviews = _reviews(spark, folder)
     gold = gold_labels(load_table(spark, folder, "sentiment_labels"), reviews)
     texts = reviews.filter(F.col("review_id").isNotNull()).groupBy("review_id").agg(
         F.min("text").alias("text"))
     training = gold.filter(~M.is_held_out(F.col("review_id"))).join(texts, "review_id")
+    M.save_model(spark, M.train_sentiment(training), path)
+
+
+def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the sentiment model, save it under the shared folder, load it and label
+    every valid review."""
     path = new_run_dir(spark, "sentiment-model")
-    training.write.parquet(path + "-training")
-    M.save_model(M.train_sentiment(spark.read.parquet(path + "-training")), path)
-    labelled = M.predict_sentiment(M.load_model(path), reviews)
+    save_sentiment_model(spark, folder, path)
+    labelled = M.predict_sentiment(M.load_model(spark, path), _reviews(spark, folder))
     return labelled.select(*KEY, "review_id", "sentiment")
 
 
+def analyze_with_model(reviews: DataFrame, model: M.SentimentModel, gazetteer: DataFrame) -> DataFrame:
+    """``analyze`` with the labels of a trained model instead of a lexicon's."""
+    return judge(M.predict_sentiment(model, reviews), gazetteer)
+
+
+def analyze_reviews_with_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The review job with a saved sentiment model, which is loaded once and not
+    trained again; without ``model_path`` one is trained and saved beforehand.  Writes a
+    summary per client and file."""
+    if model_path is None:
+        model_path = new_run_dir(spark, "sentiment-model")
+        save_sentiment_model(spark, folder, model_path)
+    found = save_intermediate(analyze_with_model(
+        _reviews(spark, folder), M.load_model(spark, model_path), _gazetteer(spark, folder)), "analysis")
+    review_io.write_review_summary(found, new_run_dir(spark, "summaries"))
+    return found
+
+
 def held_out_accuracy(spark: SparkSession, folder: str, predictions: DataFrame) -> float:
     """Share of held-out gold reviews whose predicted label equals gold."""
-    from wordloom.operators import sentiment_model as M
     reviews = _reviews(spark, folder)
     gold = gold_labels(load_table(spark, folder, "sentiment_labels"), reviews)
     held = gold.filter(M.is_held_out(F.col("review_id")))
@@ -327,23 +354,25 @@ def held_out_accuracy(spark: SparkSession, folder: str, predictions: DataFrame)
 
 # --- production entry point ---------------------------------------------------
 
-def run_review_job(spark: SparkSession, manifest_path: str, lexicon_path: str,
+def run_review_job(spark: SparkSession, manifest_path: str, lexicon_path: str | None,
                    gazetteer_path: str, output_root: str,
-                   page_size: int = review_io.DEFAULT_PAGE_SIZE) -> None:
+                   page_size: int = review_io.DEFAULT_PAGE_SIZE, model_path: str | None = None) -> None:
     """Analyse every review of the files named by a manifest.
 
     ``manifest_path`` is a parquet table (client_id, file_key, path, ...);
     the files are JSON Lines.  Writes under ``output_root``: ``rejects``
     (quarantine), ``analysis`` (the analysed reviews), ``summaries`` (CSV
     per client and file), ``reports`` (HTML pages per client and file) and
-    ``progress`` (per-file counts).  Any failure raises.
+    ``progress`` (per-file counts).  Sentiment comes from the lexicon, or from
+    a saved model if ``model_path`` names one.  Any failure raises.
     """
     registered = RV.register_submissions(spark.read.parquet(manifest_path))
     paths = [r["path"] for r in registered.select("path").distinct().collect()]
     files = RV.read_review_files(registered, read_named_lines(spark, {p: p for p in paths}))
     RV.review_rejects(files).write.parquet(f"{output_root}/rejects")
-    analyzed = analyze(RV.explode_reviews(files), spark.read.parquet(lexicon_path),
-                       spark.read.parquet(gazetteer_path))
+    reviews, gazetteer = RV.explode_reviews(files), spark.read.parquet(gazetteer_path)
+    analyzed = (analyze_with_model(reviews, M.load_model(spark, model_path), gazetteer) if model_path
+                else analyze(reviews, spark.read.parquet(lexicon_path), gazetteer))
     analyzed.write.parquet(f"{output_root}/analysis")
     saved = spark.read.parquet(f"{output_root}/analysis")
     review_io.write_review_summary(saved, f"{output_root}/summaries")
@@ -357,14 +386,16 @@ def main(argv: list[str] | None = None) -> int:
         prog="python -m wordloom.plans.reviews",
         description="Label review sentiment, entities and sarcasm; write summaries and reports.")
     parser.add_argument("--manifest", required=True, help="parquet table of submissions")
-    parser.add_argument("--lexicon", required=True, help="parquet table (word, weight)")
+    sentiment = parser.add_mutually_exclusive_group(required=True)
+    sentiment.add_argument("--lexicon", help="parquet table (word, weight)")
+    sentiment.add_argument("--sentiment-model", help="model saved by operators.sentiment_model")
     parser.add_argument("--gazetteer", required=True, help="parquet table (phrase, entity_type)")
     parser.add_argument("--output", required=True, help="folder for all outputs")
     parser.add_argument("--page-size", type=int, default=review_io.DEFAULT_PAGE_SIZE)
     args = parser.parse_args(argv)
     spark = build_session("wordloom-reviews")
     run_review_job(spark, args.manifest, args.lexicon, args.gazetteer, args.output,
-                   args.page_size)
+                   args.page_size, args.sentiment_model)
     return 0
 
 

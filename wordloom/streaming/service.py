@@ -59,7 +59,7 @@ class _State:
     batches: list = field(default_factory=list)
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
@@ -103,7 +103,7 @@ class ReviewService:
 
     # -- one micro-batch ------------------------------------------------------
     def _previous(self, table: str, batch_id: int) -> DataFrame | None:
-        df = _read_if_exists(self.spark, getattr(self.out, table))
+        df = read_if_exists(self.spark, getattr(self.out, table))
         return None if df is None else df.filter(F.col("batch_id") < batch_id)
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
@@ -140,7 +140,7 @@ class ReviewService:
         analyzed = analyze(reviews.drop("received_at"), self.lexicon, self.gazetteer)
         self._write(analyzed.withColumn("batch_id", F.lit(batch_id)), "analyzed")
         # A batch without a valid review has written no folder.
-        saved = _read_if_exists(spark, f"{self.out.analyzed}/batch_id={batch_id}", analyzed.schema)
+        saved = read_if_exists(spark, f"{self.out.analyzed}/batch_id={batch_id}", analyzed.schema)
         if saved is None:
             saved = spark.createDataFrame([], analyzed.schema)
         review_io.write_review_summary(saved.withColumn("batch_id", F.lit(batch_id)),
@@ -155,7 +155,7 @@ class ReviewService:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "client_id").parquet(self.out.completions))
         if terminated and not terminated_before:
-            spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite") \
+            spark.createDataFrame([(batch_id, True)], "batch_id int, terminated boolean").write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
                 .parquet(self.out.control)
         self.state.terminated = self.state.terminated or terminated or terminated_before
@@ -203,7 +203,7 @@ def service_results(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     out = ServiceOutputs(out_root.rstrip("/"))
     results = {}
     for table in ("registry", "reviews", "rejects", "analyzed", "completions"):
-        df = _read_if_exists(spark, getattr(out, table))
+        df = read_if_exists(spark, getattr(out, table))
         if df is not None:
             results[table] = df
     try:

@@ -57,3 +57,18 @@ def test_service_survives_a_first_batch_without_reviews(spark, tmp_path, lookups
         ReviewService(spark, f"{tmp_path}/inbox", str(tmp_path), f"{tmp_path}/out", *lookups).run(drain=True)
     done = service_results(spark, f"{tmp_path}/out")["completions"].select("file_key", "expected")
     assert sorted(map(tuple, done.collect())) == [(0, 0), (1, 1)]
+
+
+def test_job_finds_many_files_below_a_folder(spark, tmp_path, lookups):
+    names = [f"client {i % 7}/a+b%{i}/é.jsonl" for i in range(60)]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(json.dumps({"reviews": [{**REVIEW, "link": name}]}) + "\n")
+    manifest = [("c", i, f"/{name}") for i, name in enumerate(names[:50])] + [("c", 99, "missing.jsonl"), ("d", 0, names[3])]
+    spark.createDataFrame(manifest, "client_id string, file_key int, path string").write.parquet(f"{tmp_path}/manifest")
+    for df, name in zip(lookups, ("lexicon", "gazetteer")):
+        df.write.parquet(f"{tmp_path}/{name}")
+    run_review_job(spark, *(f"{tmp_path}/{n}" for n in ("manifest", "lexicon", "gazetteer", "out")), files_root=f"{tmp_path}/in")
+    found = spark.read.parquet(f"{tmp_path}/out/analysis").select("client_id", "file_key", "link").collect()
+    assert sorted(map(tuple, found)) == sorted([("c", i, name) for i, name in enumerate(names[:50])] + [("d", 0, names[3])])
+    assert spark.read.parquet(f"{tmp_path}/out/progress").filter("not done").count() == 0

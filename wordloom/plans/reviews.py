@@ -24,7 +24,7 @@ from wordloom.operators.collocations import extract_collocations
 from wordloom.plans.tables import load_table
 from wordloom.session import build_session, new_run_dir, save_intermediate
 from wordloom.sources import ngram_io, review_io
-from wordloom.sources.text import read_named_lines
+from wordloom.sources.text import read_lines_below, read_named_lines
 
 KEY = list(RV.REVIEW_KEY)
 
@@ -356,19 +356,26 @@ def held_out_accuracy(spark: SparkSession, folder: str, predictions: DataFrame)
 
 def run_review_job(spark: SparkSession, manifest_path: str, lexicon_path: str | None,
                    gazetteer_path: str, output_root: str,
-                   page_size: int = review_io.DEFAULT_PAGE_SIZE, model_path: str | None = None) -> None:
+                   page_size: int = review_io.DEFAULT_PAGE_SIZE, model_path: str | None = None,
+                   files_root: str | None = None) -> None:
     """Analyse every review of the files named by a manifest.
 
     ``manifest_path`` is a parquet table (client_id, file_key, path, ...);
-    the files are JSON Lines.  Writes under ``output_root``: ``rejects``
+    the files are JSON Lines.  With ``files_root``, paths are taken within that
+    folder, and Spark finds any number of files there; without, each path is looked
+    up by itself.  Writes under ``output_root``: ``rejects``
     (quarantine), ``analysis`` (the analysed reviews), ``summaries`` (CSV
     per client and file), ``reports`` (HTML pages per client and file) and
     ``progress`` (per-file counts).  Sentiment comes from the lexicon, or from
     a saved model if ``model_path`` names one.  Any failure raises.
     """
     registered = RV.register_submissions(spark.read.parquet(manifest_path))
-    paths = [r["path"] for r in registered.select("path").distinct().collect()]
-    files = RV.read_review_files(registered, read_named_lines(spark, {p: p for p in paths}))
+    if files_root:
+        lines = read_lines_below(spark, files_root, registered.select("path"))
+    else:
+        paths = [r["path"] for r in registered.select("path").distinct().collect()]
+        lines = read_named_lines(spark, {p: p for p in paths})
+    files = RV.read_review_files(registered, lines)
     RV.review_rejects(files).write.parquet(f"{output_root}/rejects")
     reviews, gazetteer = RV.explode_reviews(files), spark.read.parquet(gazetteer_path)
     analyzed = (analyze_with_model(reviews, M.load_model(spark, model_path), gazetteer) if model_path
@@ -389,13 +396,14 @@ def main(argv: list[str] | None = None) -> int:
     sentiment = parser.add_mutually_exclusive_group(required=True)
     sentiment.add_argument("--lexicon", help="parquet table (word, weight)")
     sentiment.add_argument("--sentiment-model", help="model saved by operators.sentiment_model")
+    parser.add_argument("--files-root", help="folder that the manifest's paths are in")
     parser.add_argument("--gazetteer", required=True, help="parquet table (phrase, entity_type)")
     parser.add_argument("--output", required=True, help="folder for all outputs")
     parser.add_argument("--page-size", type=int, default=review_io.DEFAULT_PAGE_SIZE)
     args = parser.parse_args(argv)
     spark = build_session("wordloom-reviews")
     run_review_job(spark, args.manifest, args.lexicon, args.gazetteer, args.output,
-                   args.page_size, args.sentiment_model)
+                   args.page_size, args.sentiment_model, args.files_root)
     return 0
 
 

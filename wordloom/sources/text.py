@@ -10,17 +10,19 @@ gathered into one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
     """Every line of the text files at ``paths`` as (path, line_no, value),
-    ``line_no`` counting from 0 within each file."""
+    ``line_no`` counting from 0 within each file.  ``recursive`` includes the files of
+    all folders below."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths).select(
+    raw = spark.read.option("recursiveFileLookup", recursive).text(paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
@@ -84,3 +86,20 @@ def read_named_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     if strange := lines.select("path").distinct().join(names, "path", "left_anti").take(1):
         raise ValueError(f"lines were read from {strange[0]['path']}, which no submission names")
     return lines.join(names, "path").select(F.col("name").alias("path"), "line_no", F.col("value").alias("line"))
+
+
+def read_lines_below(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
+    """Every line of the files below the folder ``root`` whose path in it is in the
+    column ``path`` of ``names``, as (path, line_no, line); missing files have no lines.
+
+    Spark lists the folder in parallel and finds the files by a join, so there may be
+    very many of them.  Other files in the folder are read too, then left out."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    start = files.makeQualified(target).toUri().getPath().rstrip("/")
+    # Spark reports addresses encoded; a plus sign in them stands for itself.
+    address = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
+    inside = F.regexp_replace(address, "^[a-zA-Z0-9]+:(//[^/]*)?/*" + re.escape(start.lstrip("/")) + "/*", "")
+    wanted = names.select(F.regexp_replace("path", "^/+", "").alias("_inside"), "path").distinct()
+    return (read_numbered_lines(spark, root, recursive=True).select(inside.alias("_inside"), "line_no", "value")
+            .join(wanted, "_inside").select("path", "line_no", F.col("value").alias("line")))

@@ -103,3 +103,25 @@ def test_carriage_return_stays_in_its_line(spark, tmp_path):
     from wordloom.sources.ngram_io import read_ngram_text
     (tmp_path / "lines.txt").write_bytes("a\rb\t1990\t1\nc d\t1991\t2\r\n".encode())
     assert rows(read_ngram_text(spark, str(tmp_path))) == [("a\rb\t1990\t1",), ("c d\t1991\t2\r",)]
+
+
+def test_merging_counts_writes_only_the_decades_of_a_batch(spark, tmp_path):
+    root, stops = f"{tmp_path}/counts", spark.createDataFrame([], "lang string, word string")
+    lines = lambda *rows: spark.createDataFrame([(r,) for r in rows], "value string")
+    written = lambda: {(p.parts[-3], p.name) for p in (tmp_path / "counts").glob("v*/pair_counts/decade=*")}
+    assert C.load_counts(spark, root).count() == 0
+    first = C.merge_counts(spark, root, lines("a b\t1991\t1", "a b\t2001\t2"), stops, "one")
+    second = C.merge_counts(spark, root, lines("a b\t2002\t3", "c d\t2001\t1"), stops, "two")
+    assert written() == {(first, "decade=1990"), (first, "decade=2000"), (second, "decade=2000")}
+    assert C.merge_counts(spark, root, lines("a b\t2002\t3"), stops, "two") == second
+    C.merge_counts(spark, root, lines("no count"), stops, "nothing valid")
+    assert rows(C.load_counts(spark, root)) == [(1990, "a", "b", 1), (2000, "a", "b", 5), (2000, "c", "d", 1)]
+
+
+def test_counts_saved_with_all_stages_can_grow(spark, folder, tmp_path):
+    root = f"{tmp_path}/stages"
+    C.save_stages(spark, C.ngram_lines(spark, folder), C._stop_words(spark, folder), root)
+    before = rows(C.load_counts(spark, root))
+    assert before == rows(C.bigram_counts(spark, folder), "decade", "w1", "w2", "c12")
+    C.merge_counts(spark, root, spark.createDataFrame([("new pair\t1801\t4",)], "value string"), C._stop_words(spark, folder), "x")
+    assert rows(C.load_counts(spark, root)) == sorted([*before, (1800, "new", "pair", 4)])

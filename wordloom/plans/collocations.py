@@ -20,7 +20,7 @@ from wordloom.operators import collocations as C
 from wordloom.operators import ngrams as G
 from wordloom.operators import word_usage as U
 from wordloom.plans.tables import load_table, ngram_lines
-from wordloom.session import build_session, new_run_dir
+from wordloom.session import build_session, new_run_dir, save_intermediate
 from wordloom.sources import ngram_io, stages
 
 # Thresholds used when a stage query needs some.
@@ -282,29 +282,53 @@ def rescore_collocations_from_saved_stages(spark: SparkSession, folder: str) ->
 
 # --- incremental counts ----------------------------------------------------
 
+COUNTS_KIND = "decade int, w1 string, w2 string, c12 bigint"
+
+
+def _decade_versions(spark: SparkSession, root: str, commit: dict | None) -> dict[str, str]:
+    """Which version holds each decade's counts; at most one entry per decade."""
+    if commit is None:
+        return {}
+    if "decades" not in commit:  # saved with all stages
+        saved = stages.read_table(spark, root, "pair_counts", commit["version"]).select("decade").distinct()
+        return {str(r["decade"]): commit["version"] for r in saved.collect()}
+    return commit["decades"]
+
+
+def _saved_counts(spark: SparkSession, root: str, versions: dict[str, str]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], COUNTS_KIND)
+    folders = [f"{root}/{version}/pair_counts/decade={decade}" for decade, version in sorted(versions.items())]
+    decade = F.regexp_extract("_metadata.file_path", "/decade=([0-9]+)/[^/]*$", 1).cast("int")
+    return (spark.read.schema("w1 string, w2 string, c12 bigint").parquet(*folders)
+            .select(decade.alias("decade"), "w1", "w2", "c12"))
+
+
 def merge_counts(spark: SparkSession, root: str, lines: DataFrame, stop_words: DataFrame,
                  batch_id: str, lang: str = G.DEFAULT_LANG) -> str:
     """Fold the pair counts of a batch of lines into the saved counts of
     ``root`` (an upsert keyed by decade, w1, w2) and publish the result as
-    a new version.  A batch already recorded as applied is skipped, so a
-    batch re-run after a failure is counted once.  Returns the version."""
+    a new version.  Only the decades that occur in the batch are written; the new
+    version's record names the folder of every other decade.  A batch already recorded as
+    applied is skipped, so a batch re-run after a failure is counted once.  Returns the version."""
     commit = stages.latest_commit(spark, root)
     applied = list(commit.get("batches", [])) if commit else []
     if batch_id in applied:
         return commit["version"]
-    batch = C.count_lines(lines, stop_words, lang)
-    if commit is not None:
-        current = stages.read_table(spark, root, "pair_counts", commit["version"]).select(
-            F.col("decade").cast("int"), "w1", "w2", "c12")
-        batch = (current.unionByName(batch.select("decade", "w1", "w2", "c12"))
-                 .groupBy("decade", "w1", "w2").agg(F.sum("c12").alias("c12")))
-    return stages.write_version(spark, root, {"pair_counts": batch},
-                                meta={"batches": applied + [batch_id]})
+    versions = _decade_versions(spark, root, commit)
+    batch = save_intermediate(C.count_lines(lines, stop_words, lang).select("decade", "w1", "w2", "c12"), "batch-counts")
+    touched = {str(r["decade"]) for r in batch.select("decade").distinct().collect()}
+    current = _saved_counts(spark, root, {d: v for d, v in versions.items() if d in touched})
+    merged = current.unionByName(batch).groupBy("decade", "w1", "w2").agg(F.sum("c12").alias("c12"))
+    version = stages.new_version()
+    merged.write.partitionBy("decade").parquet(f"{root}/{version}/pair_counts")
+    return stages.write_version(spark, root, {}, version=version, meta={
+        "batches": applied + [batch_id], "decades": {**versions, **dict.fromkeys(touched, version)}})
 
 
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
-    return stages.read_table(spark, root, "pair_counts").select(
-        F.col("decade").cast("int"), "w1", "w2", "c12")
+    """The saved counts of all decades."""
+    return _saved_counts(spark, root, _decade_versions(spark, root, stages.latest_commit(spark, root)))
 
 
 # --- production entry point ------------------------------------------------

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import review as RF
+from wordloom.functions.scores import year_to_decade
 from wordloom.operators import annotate as A
+from wordloom.operators import phrases as P
 from wordloom.operators import reviews as RV
 from wordloom.operators import sentiment_model as M
 from wordloom.operators.collocations import extract_collocations
@@ -253,6 +255,11 @@ def product_review_trend(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(RF.detect_sarcasm(F.col("rating"), sentiment)).alias("sarcastic"))
 
 
+def _received_year():
+    """The UTC year, as text, in which a submission was received."""
+    return F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy")
+
+
 def review_ngram_lines(reviews: DataFrame, registered: DataFrame) -> DataFrame:
     """Neighbouring words of the reviews' sentences as n-gram lines: the pair,
     the (UTC) year in which the review was received and the pair's count."""
@@ -260,8 +267,7 @@ def review_ngram_lines(reviews: DataFrame, registered: DataFrame) -> DataFrame:
     pairs = F.flatten(F.transform(words, lambda w: F.when(F.size(w) > 1, F.zip_with(
         F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1),
         lambda first, second: F.concat(first, F.lit(" "), second))).otherwise(F.array().cast("array<string>"))))
-    year = F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy")
-    received = registered.select(*RV.SUBMISSION_KEY, year.alias("year"))
+    received = registered.select(*RV.SUBMISSION_KEY, _received_year().alias("year"))
     counted = (reviews.join(received, list(RV.SUBMISSION_KEY)).select("year", F.explode(pairs).alias("pair"))
                .groupBy("pair", "year").agg(F.count(F.lit(1)).alias("n")))
     return counted.select(F.concat_ws("\t", "pair", "year", F.col("n").cast("string")).alias("value"))
@@ -276,6 +282,27 @@ def extract_collocations_from_reviews(spark: SparkSession, folder: str) -> DataF
                                 min_npmi=0.5, min_rel_npmi=0.0001, lang="eng")
 
 
+def collocations_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sentence in which a collocation of the reviews stands, for a linguist to judge."""
+    decades = _registered(spark, folder).select(*RV.SUBMISSION_KEY, year_to_decade(_received_year()).alias("decade"))
+    return P.collocations_in_context(_reviews(spark, folder).join(decades, list(RV.SUBMISSION_KEY)),
+                                     extract_collocations_from_reviews(spark, folder))
+
+
+def extract_phrases_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed phrases of the reviews, such as full names, with their frequency."""
+    return P.extract_phrases(P.phrase_units(_reviews(spark, folder)))
+
+
+def complaint_phrases_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """What buyers complain about: terms that set a product's bad reviews apart.  A
+    review delivered again counts once."""
+    received = _registered(spark, folder).select(*RV.SUBMISSION_KEY, "received_at")
+    valid = RV.judged_reviews(_files(spark, folder)).filter(F.col("reason").isNull())
+    once = RV.first_arrivals(valid.join(received, list(RV.SUBMISSION_KEY)))
+    return P.complaint_phrases(save_intermediate(once.select("product", "rating", "text"), "first-arrivals"))
+
+
 def gold_labels(labels: DataFrame, reviews: DataFrame) -> DataFrame:
     """Human labels of valid reviews: trimmed, matched case-insensitively to
     the five labels; ids whose labels disagree are dropped.  Columns:

@@ -21,6 +21,7 @@ from wordloom.functions.scores import year_to_decade
 from wordloom.operators import annotate as A
 from wordloom.operators import phrases as P
 from wordloom.operators import reviews as RV
+from wordloom.operators import sentiment_lexicon as SL
 from wordloom.operators import sentiment_model as M
 from wordloom.operators.collocations import extract_collocations
 from wordloom.plans.tables import load_table
@@ -319,16 +320,28 @@ def gold_labels(labels: DataFrame, reviews: DataFrame) -> DataFrame:
     return agreed.join(valid_ids, "review_id")
 
 
-def evaluate_sentiment_against_labels(spark: SparkSession, folder: str) -> DataFrame:
-    reviews = _reviews(spark, folder)
-    gold = gold_labels(load_table(spark, folder, "sentiment_labels"), reviews)
-    scored = A.score_sentiment(reviews.join(gold.select("review_id"), "review_id"),
-                               _lexicon(spark, folder))
+def confusion_with_labels(reviews: DataFrame, labels: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """How many reviews of each human label get each label by the lexicon."""
+    gold = gold_labels(labels, reviews)
+    scored = A.score_sentiment(reviews.join(gold.select("review_id"), "review_id"), lexicon)
     predicted = scored.groupBy("review_id").agg(F.min("sentiment").alias("predicted"))
     return (gold.join(predicted, "review_id").groupBy("gold", "predicted")
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
+def evaluate_sentiment_against_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return confusion_with_labels(_reviews(spark, folder), load_table(spark, folder, "sentiment_labels"),
+                                 _lexicon(spark, folder))
+
+
+def learn_sentiment_lexicon(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """A lexicon learnt from the star ratings, saved at ``path`` as a table that every
+    use of a lexicon accepts."""
+    path = path or new_run_dir(spark, "sentiment-lexicon")
+    SL.learn_lexicon(_reviews(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def save_sentiment_model(spark: SparkSession, folder: str, path: str) -> None:
     """Learn the sentiment model from the gold reviews that are not held out, and
     save it."""

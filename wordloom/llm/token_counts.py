@@ -4,12 +4,15 @@ The texts of a batch are cut into pre-tokens and each distinct one is counted
 once.  All new ones are held in one array of symbols (a ragged array: sequences
 one after another).  In each step every sequence merges its pair of lowest rank
 wherever it occurs, all sequences at the same time; when no pair is left, the
-surviving symbols are the tokens.
+surviving symbols are the tokens.  A very long pre-token is an array of its own, in
+which a step touches only the places of its pair.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +29,9 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
 
+# From this number of bytes on, a pre-token is merged in an array of its own.
+LONG = 2048
+
 
 def byte_symbols() -> list[str]:
     """The character that stands for each byte in the vocabulary file:
@@ -56,17 +62,69 @@ class BpeCounter:
         self.prefix = " " if spec["pre_tokenizer"].get("add_prefix_space") else ""
         self.known: dict[str, int] = {}
 
+    def _ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols; one more than the highest for none."""
+        pair = first * self.size + second
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], len(self.ranks))
+
+    def _merge_long(self, data: bytes) -> int:
+        """The number of tokens of one long word.  Places of each rank are kept at hand,
+        so that the work grows with the merges and not with steps times length."""
+        n, last = len(data), len(self.ranks)
+        symbols = np.r_[self.of_byte[np.frombuffer(data, np.uint8)], 0]
+        before, after = np.arange(-1, n), np.arange(1, n + 2)
+        rank = np.full(n + 1, last)
+        places, ranks = defaultdict(list), []
+
+        def look_up(changed: np.ndarray) -> None:
+            """Note the ranks of the pairs that start at the changed places."""
+            rank[changed] = last
+            changed = changed[after[changed] < n]
+            found = self._ranks(symbols[changed], symbols[after[changed]])
+            rank[changed] = found
+            order = np.argsort(found, kind="stable")
+            changed, found = changed[order], found[order]
+            cuts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]]) if len(found) else []
+            for start, end in zip(cuts, [*cuts[1:], len(found)]):
+                if (r := int(found[start])) < last:
+                    if r not in places:
+                        heapq.heappush(ranks, r)
+                    places[r].append(changed[start:end])
+
+        look_up(np.arange(n))
+        while ranks:
+            r = heapq.heappop(ranks)
+            at = np.unique(np.concatenate(places.pop(r)))
+            at = at[rank[at] == r]
+            # In a run of overlapping pairs (a a a), the first, third, ... merge.
+            place = np.arange(len(at))
+            overlaps = np.r_[False, after[at[:-1]] == at[1:]][:len(at)]
+            at = at[(place - np.maximum.accumulate(np.where(overlaps, 0, place))) % 2 == 0]
+            taken = after[at]
+            symbols[at], rank[taken] = self.merged[r], last
+            after[at] = after[taken]
+            before[after[at]] = at
+            left = before[at]
+            look_up(np.unique(np.r_[at, left[left >= 0]]))
+            symbols[taken] = -1
+        return int(np.count_nonzero(symbols[:n] >= 0))
+
     def _merge(self, words: list[str]) -> np.ndarray:
         """The number of tokens of each non-empty word."""
         data = [w.encode() for w in words]
+        if long := [i for i, d in enumerate(data) if len(d) >= LONG]:
+            done = np.zeros(len(data), np.int64)
+            done[long] = [self._merge_long(data[i]) for i in long]
+            if short := [i for i, d in enumerate(data) if len(d) < LONG]:
+                done[short] = self._merge([words[i] for i in short])
+            return done
         symbols = self.of_byte[np.frombuffer(b"".join(data), np.uint8)]
         sequence = np.repeat(np.arange(len(data)), [len(d) for d in data])
         done = np.zeros(len(data), np.int64)
         last = len(self.ranks)
         while len(symbols):
-            pair = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.pairs, pair), last - 1)
-            rank = np.where((self.pairs[at] == pair) & (sequence[:-1] == sequence[1:]), self.ranks[at], last)
+            rank = np.where(sequence[:-1] == sequence[1:], self._ranks(symbols[:-1], symbols[1:]), last)
             starts = np.flatnonzero(np.r_[True, sequence[1:] != sequence[:-1]])
             lengths = np.diff(np.r_[starts, len(symbols)])
             lowest = np.minimum.reduceat(np.r_[rank, last], starts)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -27,6 +28,51 @@ def test_likeness_follows_edits_and_order(spark):
     assert rows["empty"]["y"] == rows["null"]["y"] == "-" * 32
 
 
+def test_order_counts_in_short_texts(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(60):
+        words = [f"w{rng.randrange(10_000)}" for _ in range(24)]
+        rows.append((" ".join(words), " ".join(words[12:] + words[:12]), " ".join([*words[:23], "new"])))
+    df = spark.createDataFrame(rows, "a string, moved string, edited string")
+    for name in df.columns:
+        df = add_fingerprint(df, F.col(name), f"of_{name}")
+    moved, edited = df.agg(F.avg(likeness("of_a", "of_moved")), F.avg(likeness("of_a", "of_edited"))).first()
+    # The halves share 20 of 28 k-mers either way; half of all pairs change their order.
+    assert 0.1 < moved < 0.55 < 0.7 < edited
+
+
+def same_parts(a, b, parts=4000):
+    """Order MinHash in plain Python: the share of equal tuples, each picked from all k-mers."""
+    def kmers(text):
+        seen, out, words = Counter(), [], text.split()
+        for i in range(len(words)):
+            kmer = tuple(words[max(i - 2, 0):i + 1])
+            out.append((kmer, seen[kmer]))
+            seen[kmer] += 1
+        return out
+    a, b, rng = kmers(a), kmers(b), random.Random(0)
+    equal = 0
+    for _ in range(parts):
+        order = {kmer: rng.random() for kmer in sorted({*a, *b})}
+        pick = lambda kmers: sorted(sorted(range(len(kmers)), key=lambda i: order[kmers[i]])[:2])
+        equal += [a[i] for i in pick(a)] == [b[i] for i in pick(b)]
+    return equal / parts
+
+
+def test_likeness_estimates_share_of_equal_tuples(spark):
+    rows, expected = [], []
+    for start in range(0, 60, 12):
+        for copy in range(40):  # the same edit in other words
+            words = [f"{copy}-{start}-{i % 50}" for i in range(60)]
+            rows.append((start, " ".join(words), " ".join([*words[start:], *words[:start // 2], "new"])))
+        expected.append(same_parts(*rows[-1][1:]))
+    df = spark.createDataFrame(rows, "start int, a string, b string")
+    near = add_fingerprint(add_fingerprint(df, F.col("a"), "x"), F.col("b"), "y").groupBy("start").agg(
+        F.avg(likeness("x", "y")).alias("near")).orderBy("start").collect()
+    assert all(abs(r["near"] - e) < 0.08 for r, e in zip(near, expected, strict=True)), (near, expected)
+
+
 def test_repeated_words_and_empty_texts(spark):
     texts = ["la " * 50, "la " * 51, "one", "", None]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")

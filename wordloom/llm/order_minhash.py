@@ -4,8 +4,10 @@ A text's k-mers (here each word with the two before it) are numbered by
 occurrence, so that repeated ones differ.  Hashes deal them to ``SKETCHES``
 groups; in each group the two with the smallest hashes are kept in text order,
 and the hash of this tuple is one part of the fingerprint (Marcais et al.,
-Locality-sensitive hashing for the edit distance, 2019).  The share of equal parts
-estimates how much two texts have in common in the same order.
+Locality-sensitive hashing for the edit distance, 2019).  Groups that have fewer than two,
+as in short texts, take the smallest of the groups after them, so every part tells of
+order.  The share of equal parts estimates how much two texts have in common in the
+same order.
 
 Everything is built-in functions on arrays of longs.  A long holds a k-mer's
 hash in its upper bits and the word's position in the lower ``POSITION_BITS``.
@@ -49,13 +51,13 @@ def _smallest(kmers: str) -> Column:
 
 
 def add_fingerprint(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the fingerprint of ``text``: an array of SKETCHES longs, null where
-    a short text has no k-mer.  Empty and null texts have only nulls.
+    """Add the fingerprint of ``text``: an array of SKETCHES longs.  Those of empty and
+    null texts are all null.
 
     Steps that are read for every element are columns of their own, so that
     Spark computes them once per text."""
     kept = df.columns
-    word, kmer, again, runs, few, ordered = (f"_{name}_{i}" for i in range(6))
+    word, kmer, again, runs, few, best = (f"_{name}_{i}" for i in range(6))
     words = F.when(F.coalesce(text, F.lit("")).rlike(r"\S"), F.split(text, r"\s+"))
     steps = df.withColumn(word, F.coalesce(words, F.array().cast("array<string>"))).select(
         *kept, F.sort_array(F.transform(word, lambda x, i: _pack(
@@ -72,17 +74,18 @@ def add_fingerprint(df: DataFrame, text: Column, name: str) -> DataFrame:
         lambda x, n: _pack(F.xxhash64(_hash_of(x), n), x))))
     steps = steps.select(*kept, kmer, F.sort_array(numbered).alias(again))
     steps = steps.select(*kept, F.sort_array(F.concat(_smallest(kmer), _smallest(again))).alias(few))
-    in_text_order = F.sort_array(F.transform(_smallest(few), lambda x: F.shiftleft(
-        x.bitwiseAND(_POSITION), HASH_BITS).bitwiseOR(_hash_of(x))))
-    steps = steps.select(*kept, in_text_order.alias(ordered))
-    picked = lambda j: F.transform(
-        F.filter(ordered, lambda x: F.shiftrightunsigned(x.bitwiseAND(_HASH), _SKETCH_SHIFT) == j),
-        lambda x: x.bitwiseAND(_HASH))
-    hashed = F.transform(F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), picked),
-                         lambda t: F.when(F.size(t) > 0, F.xxhash64(t)))
+    steps = steps.select(*kept, _smallest(few).alias(best))
+    by_position = lambda x: F.shiftleft(x.bitwiseAND(_POSITION), HASH_BITS).bitwiseOR(_hash_of(x))
+
+    def part(j: Column) -> Column:
+        before = F.size(F.filter(best, lambda x: F.shiftrightunsigned(x, POSITION_BITS + _SKETCH_SHIFT) < j))
+        picked = F.array(*[by_position(F.get(F.col(best), (before + i) % F.size(best))) for i in range(PICKED)])
+        return F.xxhash64(F.transform(F.sort_array(picked), lambda x: x.bitwiseAND(_HASH)))
+
+    hashed = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), part)
     # Naming the array twice keeps it a column of its own.
     empty = F.array_repeat(F.lit(None).cast("bigint"), SKETCHES)
-    return steps.select(*kept, F.when(F.size(ordered) > 0, hashed).otherwise(empty).alias(name))
+    return steps.select(*kept, F.when(F.size(best) > 0, hashed).otherwise(empty).alias(name))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -27,7 +27,7 @@ STEPS = 400
 
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'-", b"!?", b"\n", b'"()/[]{}<>=_\\', b"#$%&*+@^`|~",
             bytes(range(128, 256))]
-_CLASS = np.full(256, len(_CLASSES))
+_CLASS = np.full(256, len(_CLASSES), np.uint8)
 for _number, _members in enumerate(_CLASSES):
     _CLASS[list(_members)] = _number
 FEATURES = len(_CLASSES) + 4
@@ -50,9 +50,9 @@ def passage_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.nda
         low, high = int(words.at[0]), int(ends[words.first + len(counts)])
         begin = words.at[starts] - low
         length = np.diff(np.r_[begin, high - low])
-        passage = np.repeat(np.arange(len(text)), length)
-        mix = np.bincount(passage * (len(_CLASSES) + 1) + _CLASS[data[low:high]],
-                          minlength=len(text) * (len(_CLASSES) + 1)).reshape(len(text), -1)[:, :-1] / length[:, None]
+        classes = _CLASS[data[low:high]]
+        mix = np.column_stack([np.add.reduceat(classes == number, begin, dtype=np.int64)
+                               for number in range(len(_CLASSES))]) / length[:, None]
         of_word = np.repeat(np.arange(len(text)), size)
         again = np.r_[False, (words.hashes[1:] == words.hashes[:-1]) & (of_word[1:] == of_word[:-1])]
         order = np.lexsort((words.hashes, of_word))

@@ -111,33 +111,46 @@ def review_fields(e: Column) -> dict[str, Column]:
     }
 
 
-def judged_reviews(files: DataFrame) -> DataFrame:
-    """One row per element of every parsed ``reviews`` array with its typed
-    fields and ``reason`` (NULL when the review is valid)."""
-    lines = parse_lines(files).filter(F.col("line_reason").isNull())
-    elements = lines.select(*LINE_KEY, "product", F.posexplode("_reviews").alias("pos", "_e"))
+REVIEW_COLUMNS = (*REVIEW_KEY, "review_id", "link", "rating", "text")
+
+
+def judge_lines(files: DataFrame) -> DataFrame:
+    """One row per element of every ``reviews`` array with its typed fields and
+    ``reason`` (NULL when the review is valid), and one row with a NULL ``pos`` per line that
+    is broken (``reason`` says how) or holds no elements.
+
+    Valid reviews, rejects and progress all follow from these rows, so a job that
+    needs several of them saves the rows and parses its lines once."""
+    elements = parse_lines(files).select(*LINE_KEY, "product", "line_reason",
+                                         F.posexplode_outer("_reviews").alias("pos", "_e"))
     fields = review_fields(F.col("_e"))
+    fields["reason"] = F.when(F.col("pos").isNull(), F.col("line_reason")).otherwise(fields["reason"])
     return elements.select(*LINE_KEY, F.col("pos").cast("int"), "product",
                            *[c.alias(n) for n, c in fields.items()])
 
 
-REVIEW_COLUMNS = (*REVIEW_KEY, "review_id", "link", "rating", "text")
+def judged_reviews(files: DataFrame) -> DataFrame:
+    """The rows of ``judge_lines`` that are reviews."""
+    return judge_lines(files).filter(F.col("pos").isNotNull())
+
+
+def valid_reviews(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("pos").isNotNull() & F.col("reason").isNull()).select(*REVIEW_COLUMNS)
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reason").isNotNull()).select(*REVIEW_KEY, "reason")
 
 
 def explode_reviews(files: DataFrame) -> DataFrame:
     """One row per valid review: (client_id, file_key, line_no, pos,
     review_id, link, rating, text)."""
-    return judged_reviews(files).filter(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
+    return valid_reviews(judge_lines(files))
 
 
 def review_rejects(files: DataFrame) -> DataFrame:
     """Broken lines (pos NULL) and invalid reviews, with the reason."""
-    bad_lines = (parse_lines(files).filter(F.col("line_reason").isNotNull())
-                 .select(*LINE_KEY, F.lit(None).cast("int").alias("pos"),
-                         F.col("line_reason").alias("reason")))
-    bad_reviews = (judged_reviews(files).filter(F.col("reason").isNotNull())
-                   .select(*REVIEW_KEY, "reason"))
-    return bad_lines.unionByName(bad_reviews)
+    return rejected(judge_lines(files))
 
 
 def rejects_per_reason(registered: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -156,22 +169,16 @@ def first_arrivals(reviews: DataFrame) -> DataFrame:
     return first.unionByName(reviews.filter(F.col("review_id").isNull()))
 
 
-def file_progress(registered: DataFrame, files: DataFrame, analyzed: DataFrame) -> DataFrame:
+def file_progress(registered: DataFrame, judged: DataFrame, analyzed: DataFrame) -> DataFrame:
     """Per registered file: lines, bad lines, reviews (array elements),
     rejected reviews, expected (valid) reviews, analysed reviews and whether
-    the file is done.  Counts are combined per task before the shuffle."""
-    parsed = parse_lines(files)
-    def valid(e):
-        return review_fields(e)["reason"].isNull()
-
-    per_line = parsed.select(
-        *SUBMISSION_KEY,
-        F.col("line_reason").isNotNull().cast("long").alias("_bad"),
-        F.coalesce(F.size("_reviews"), F.lit(0)).cast("long").alias("_n"),
-        F.coalesce(F.size(F.filter("_reviews", valid)), F.lit(0)).cast("long").alias("_ok"))
-    per_file = per_line.groupBy(*SUBMISSION_KEY).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("_bad").alias("bad_lines"),
-        F.sum("_n").alias("reviews"), F.sum("_ok").alias("_valid"))
+    the file is done.  ``judged`` holds the rows of ``judge_lines``.  Counts are combined
+    per task before the shuffle."""
+    review = F.col("pos").isNotNull()
+    per_file = judged.groupBy(*SUBMISSION_KEY).agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"),
+        F.count_if(~review & F.col("reason").isNotNull()).alias("bad_lines"),
+        F.count_if(review).alias("reviews"), F.count_if(review & F.col("reason").isNull()).alias("_valid"))
     done = analyzed.groupBy(*SUBMISSION_KEY).agg(F.count(F.lit(1)).alias("analyzed"))
     zero = F.lit(0).cast("long")
     return (registered.select(*SUBMISSION_KEY, "path")

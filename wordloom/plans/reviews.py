@@ -151,11 +151,15 @@ def review_html(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- per-file results -------------------------------------------------------
 
+def _analyzed_with_progress(spark, folder):
+    """The analysed reviews and the progress of their files, from lines parsed once."""
+    judged = save_intermediate(RV.judge_lines(_files(spark, folder)), "judged-reviews")
+    analyzed = analyze(RV.valid_reviews(judged), _lexicon(spark, folder), _gazetteer(spark, folder))
+    return analyzed, RV.file_progress(_registered(spark, folder), judged, analyzed)
+
+
 def file_progress(spark: SparkSession, folder: str) -> DataFrame:
-    files = _files(spark, folder)
-    analyzed = analyze(RV.explode_reviews(files), _lexicon(spark, folder),
-                       _gazetteer(spark, folder))
-    return RV.file_progress(_registered(spark, folder), files, analyzed)
+    return _analyzed_with_progress(spark, folder)[1]
 
 
 def write_review_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,12 +193,8 @@ def client_reports(analyzed: DataFrame, registered: DataFrame, progress: DataFra
 
 def review_client_reports(spark: SparkSession, folder: str,
                           client_id: str | None = None) -> DataFrame:
-    files = _files(spark, folder)
-    analyzed = analyze(RV.explode_reviews(files), _lexicon(spark, folder),
-                       _gazetteer(spark, folder))
-    registered = _registered(spark, folder)
-    progress = RV.file_progress(registered, files, analyzed)
-    return client_reports(analyzed, registered, progress, client_id)
+    analyzed, progress = _analyzed_with_progress(spark, folder)
+    return client_reports(analyzed, _registered(spark, folder), progress, client_id)
 
 
 def sarcasm_rate_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,9 +415,9 @@ def run_review_job(spark: SparkSession, manifest_path: str, lexicon_path: str |
     else:
         paths = [r["path"] for r in registered.select("path").distinct().collect()]
         lines = read_named_lines(spark, {p: p for p in paths})
-    files = RV.read_review_files(registered, lines)
-    RV.review_rejects(files).write.parquet(f"{output_root}/rejects")
-    reviews, gazetteer = RV.explode_reviews(files), spark.read.parquet(gazetteer_path)
+    judged = save_intermediate(RV.judge_lines(RV.read_review_files(registered, lines)), "judged-reviews")
+    RV.rejected(judged).write.parquet(f"{output_root}/rejects")
+    reviews, gazetteer = RV.valid_reviews(judged), spark.read.parquet(gazetteer_path)
     analyzed = (analyze_with_model(reviews, M.load_model(spark, model_path), gazetteer) if model_path
                 else analyze(reviews, spark.read.parquet(lexicon_path), gazetteer))
     analyzed.write.parquet(f"{output_root}/analysis")
@@ -425,7 +425,7 @@ def run_review_job(spark: SparkSession, manifest_path: str, lexicon_path: str |
     review_io.write_review_summary(saved, f"{output_root}/summaries")
     review_io.write_html_reports(review_io.html_pages(saved, registered, page_size),
                                  f"{output_root}/reports")
-    RV.file_progress(registered, files, saved).write.parquet(f"{output_root}/progress")
+    RV.file_progress(registered, judged, saved).write.parquet(f"{output_root}/progress")
 
 
 def main(argv: list[str] | None = None) -> int:

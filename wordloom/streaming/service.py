@@ -128,15 +128,15 @@ class ReviewService:
         self._write(tagged, "registry")
 
         lines = read_named_lines(spark, {r["path"]: self.files_root + r["path"] for r in rows})
-        files = RV.read_review_files(registered, lines)
-        files.write.mode("overwrite").parquet(f"{self.out.root}/_lines/batch_id={batch_id}")
-        files = spark.read.schema(files.schema).parquet(f"{self.out.root}/_lines/batch_id={batch_id}")
+        judged = RV.judge_lines(RV.read_review_files(registered, lines))
+        judged.write.mode("overwrite").parquet(f"{self.out.root}/_judged/batch_id={batch_id}")
+        judged = spark.read.schema(judged.schema).parquet(f"{self.out.root}/_judged/batch_id={batch_id}")
 
         from wordloom.plans.reviews import analyze
-        reviews = RV.explode_reviews(files).join(
+        reviews = RV.valid_reviews(judged).join(
             registered.select(*key, "received_at"), key)
         self._write(reviews.withColumn("batch_id", F.lit(batch_id)), "reviews")
-        self._write(RV.review_rejects(files).withColumn("batch_id", F.lit(batch_id)), "rejects")
+        self._write(RV.rejected(judged).withColumn("batch_id", F.lit(batch_id)), "rejects")
         analyzed = analyze(reviews.drop("received_at"), self.lexicon, self.gazetteer)
         self._write(analyzed.withColumn("batch_id", F.lit(batch_id)), "analyzed")
         # A batch without a valid review has written no folder.
@@ -146,7 +146,7 @@ class ReviewService:
         review_io.write_review_summary(saved.withColumn("batch_id", F.lit(batch_id)),
                                        self.out.summaries, extra_partition="batch_id",
                                        mode="overwrite")
-        progress = RV.file_progress(registered, files, saved)
+        progress = RV.file_progress(registered, judged, saved)
         completions = progress.select(
             "client_id", "file_key", "path", "expected",
             F.concat(F.lit(self.out.summaries + "/client_id="), F.col("client_id"),

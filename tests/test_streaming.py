@@ -68,3 +68,20 @@ def test_client_gets_report_of_each_input(spark, tmp_path, lookups):
     routed = results["summaries"].select("client_id", "file_key", "color", "verdict").collect()
     assert sorted(map(tuple, routed)) == [("me", 0, "darkred", "Sarcasm is detected"),
                                           ("me", 0, "lightgreen", "Sarcasm is not detected")]
+
+
+def test_service_leaves_one_folder_of_each_kind_per_batch(spark, tmp_path, lookups):
+    line = json.dumps({"reviews": [{"id": "r", "link": "l", "text": "Good.", "rating": 5}]})
+    (tmp_path / "inbox").mkdir()
+    for i in range(3):
+        (tmp_path / f"{i}.jsonl").write_text(line + "\n")
+    files = client.input_files(spark, "me", ["/0.jsonl", "/1.jsonl", "/2.jsonl", "/missing.jsonl"])
+    client.submit(files.coalesce(1), f"{tmp_path}/inbox")
+    ReviewService(spark, f"{tmp_path}/inbox", str(tmp_path), f"{tmp_path}/out", *lookups).run()
+    for table in ("analyzed", "summaries", "completions"):
+        assert all(p.name.startswith(("batch_id=", "_", ".")) for p in (tmp_path / "out" / table).iterdir())
+    only = service_results(spark, f"{tmp_path}/out", ["summaries"])
+    assert list(only) == ["summaries"] and only["summaries"].count() == 3
+    done = service_results(spark, f"{tmp_path}/out")["completions"]
+    places = {r["file_key"]: r["summary"] for r in done.collect()}
+    assert len(places) == 4 and spark.read.text(places[2]).count() == 1

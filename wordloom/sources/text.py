@@ -11,7 +11,8 @@ gathered into one task.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,15 +65,31 @@ def locate_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     """The full address, encoded as Spark reports it for each line read, of
     every one of the paths that exists."""
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-    found = {}
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found, systems = {}, {}
     for path in paths:
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        files = target.getFileSystem(hadoop)
+        target = new_path(path)
+        # Paths with the same scheme and host are in the same file system.
+        system = re.match(r"(?:[^/:]+:)?(?://[^/]*)?", path)[0]
+        files = systems.get(system) or systems.setdefault(system, target.getFileSystem(hadoop))
         if files.exists(target):
             found[path] = files.makeQualified(target).toUri().toString()
     return found
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let Spark look up many files in a few tasks for each core; it would start one
+    task for each file, which takes far longer than the look."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_named_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Every line of files as (path, line_no, line).  ``paths`` maps the name
     that a file goes by to its address; missing files have no lines."""
@@ -82,10 +99,11 @@ def read_named_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     if not named:
         return spark.createDataFrame([], "path string, line_no long, line string")
     names = spark.createDataFrame(named, "name string, path string").withColumn("path", _one_form(F.col("path")))
-    lines = read_numbered_lines(spark, sorted(present.values())).withColumn("path", _one_form(F.col("path")))
-    if strange := lines.select("path").distinct().join(names, "path", "left_anti").take(1):
-        raise ValueError(f"lines were read from {strange[0]['path']}, which no submission names")
-    return lines.join(names, "path").select(F.col("name").alias("path"), "line_no", F.col("value").alias("line"))
+    with few_listing_tasks(spark):
+        lines = read_numbered_lines(spark, sorted(present.values())).withColumn("path", _one_form(F.col("path")))
+    strange = F.raise_error(F.concat(F.lit("lines were read from "), "path", F.lit(", which no submission names")))
+    return lines.join(names, "path", "left").select(
+        F.coalesce("name", strange.cast("string")).alias("path"), "line_no", F.col("value").alias("line"))
 
 
 def read_lines_below(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:

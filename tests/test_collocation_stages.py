@@ -2,6 +2,7 @@
 
 import pytest
 
+from wordloom.operators.partitioning import spread_input
 from wordloom.plans import collocations as Q
 from wordloom.plans import collocations_sql as R
 
@@ -66,3 +67,24 @@ ODD_CASES = [
 def test_stage_matches_sql_on_odd_rows(spark, odd, query, sql, ordered):
     from tests.oracle import assert_same
     assert_same(query(spark, odd), odd, sql, places=8, ordered=ordered)
+
+
+def test_saving_stages_reads_each_line_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def lines(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"a{i} b{i % 3}\t1990\t{i + 1}",) for i in range(20)]
+    counted = spark.createDataFrame(rows, "value string").mapInArrow(lines, "value string")
+    stops = spark.createDataFrame([("heb", "x")], "lang string, word string")
+    Q.save_stages(spark, counted, stops, f"{tmp_path}/stages")
+    assert read.value == 20 and Q.load_scores(spark, f"{tmp_path}/stages").count() == 20
+
+
+def test_scan_with_one_split_per_slot_is_spread(spark):
+    slots = spark.sparkContext.defaultParallelism
+    few, many = spark.range(0, 100, 1, slots), spark.range(0, 100, 1, 3 * slots)
+    assert spread_input(few).rdd.getNumPartitions() == 2 * slots and spread_input(many) is many

@@ -85,3 +85,14 @@ def test_service_leaves_one_folder_of_each_kind_per_batch(spark, tmp_path, looku
     done = service_results(spark, f"{tmp_path}/out")["completions"]
     places = {r["file_key"]: r["summary"] for r in done.collect()}
     assert len(places) == 4 and spark.read.text(places[2]).count() == 1
+
+
+def test_completions_of_many_clients_are_written_by_several_tasks(spark, tmp_path, lookups):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "a.jsonl").write_text("{}\n")
+    files = spark.createDataFrame([(f"client-{i}", 0, "/a.jsonl") for i in range(20)],
+                                  "client_id string, file_key int, path string")
+    client.submit(files.coalesce(1), f"{tmp_path}/inbox")
+    ReviewService(spark, f"{tmp_path}/inbox", str(tmp_path), f"{tmp_path}/out", *lookups, max_files_per_trigger=100).run()
+    written = list((tmp_path / "out/completions").glob("batch_id=*/client_id=*/part-*"))
+    assert len(written) == 20 and len({part.name.split("-")[1] for part in written}) > 1

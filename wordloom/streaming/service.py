@@ -152,8 +152,10 @@ class ReviewService:
             "client_id", "file_key", "path", "expected",
             F.concat(F.lit(summaries + "/client_id="), F.col("client_id"),
                      F.lit("/file_key="), F.col("file_key").cast("string")).alias("summary"))
-        # One task writes a client's completions, and so one file.
-        self._write(completions.repartition("client_id"), "completions", batch_id, "client_id")
+        # One task writes a client's completions, and so one file; the number keeps Spark from
+        # giving all clients to one task, as they have few bytes but a folder each.
+        self._write(completions.repartition(spark.sparkContext.defaultParallelism, "client_id"),
+                    "completions", batch_id, "client_id")
         if terminated and not terminated_before:
             self._write(spark.createDataFrame([(True,)], "terminated boolean"), "control", batch_id)
         self.state.terminated = self.state.terminated or terminated or terminated_before

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,15 +67,16 @@ def locate_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     every one of the paths that exists."""
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    found, systems = {}, {}
-    for path in paths:
-        target = new_path(path)
-        # Paths with the same scheme and host are in the same file system.
-        system = re.match(r"(?:[^/:]+:)?(?://[^/]*)?", path)[0]
-        files = systems.get(system) or systems.setdefault(system, target.getFileSystem(hadoop))
-        if files.exists(target):
-            found[path] = files.makeQualified(target).toUri().toString()
-    return found
+    # Paths with the same scheme and host are in the same file system.
+    system = {path: re.match(r"(?:[^/:]+:)?(?://[^/]*)?", path)[0] for path in paths}
+    systems = {name: new_path(path).getFileSystem(hadoop) for name, path in {s: p for p, s in system.items()}.items()}
+
+    def locate(path: str) -> str | None:
+        target, files = new_path(path), systems[system[path]]
+        return files.makeQualified(target).toUri().toString() if files.exists(target) else None
+
+    with ThreadPoolExecutor(16) as pool:
+        return {path: address for path, address in zip(paths, pool.map(locate, paths)) if address is not None}
 
 
 @contextmanager

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.operators import reviews as RV
 from wordloom.sources import review_io
-from wordloom.sources.text import read_named_lines
+from wordloom.sources.text import few_listing_tasks, read_named_lines
 
 MESSAGE_SCHEMA = ("client_id string, file_key int, path string, sent_at timestamp, "
                   "received_at timestamp, terminate boolean")
@@ -66,7 +66,8 @@ class _State:
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
+        with few_listing_tasks(spark):
+            return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 
 from wordloom.operators.ngrams import default_stop_words
+from wordloom.operators.annotate import annotate_with_model, labels_frame
 from wordloom.plans import reviews as Q
+from wordloom.sources import review_io
 
 
 def review(id, text, rating, date="2020-03-04T00:00:00Z"):
@@ -61,3 +63,29 @@ def test_review_pairs_stay_within_sentences(spark, folder):
 def test_default_stop_words_cover_both_languages(spark):
     words = {tuple(r) for r in default_stop_words(spark).collect()}
     assert {("eng", "the"), ("heb", "של")} <= words and ("heb", "") not in words
+
+
+def test_small_pages_are_written_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([("c", i, 0, "<p>") for i in range(20)], "client_id string, file_key int, page int, html string")
+    review_io.write_html_reports(pages, f"{tmp_path}/reports")
+    written = list((tmp_path / "reports").glob("*/*/*/part-*"))
+    assert len(written) == 20 and len({part.name.split("-")[1] for part in written}) > 1
+    assert sorted(review_io.read_html_reports(spark, f"{tmp_path}/reports").collect()) == sorted(pages.collect())
+
+
+def test_model_leaves_other_columns_as_they_are(spark):
+    class Model:
+        def annotate(self, texts):
+            return labels_frame(["Neutral"] * len(texts), [[(0, "Berlin", "LOCATION")], [{"pos": 1, "word": "x", "type": "MISC"}]])
+
+    far = datetime(9999, 12, 31)  # beyond what pandas can hold
+    rows = spark.createDataFrame([("a", far), (None, None)], "text string, at timestamp").coalesce(1)
+    got = annotate_with_model(rows, Model).collect()
+    assert [(r.text, r.at, r.sentiment) for r in got] == [("a", far, "Neutral"), (None, None, "Neutral")]
+    assert [tuple(r.entities[0]) for r in got] == [(0, "Berlin", "LOCATION"), (1, "x", "MISC")]
+
+
+def test_saved_model_job_parses_the_reviews_once(spark, sf0001, monkeypatch):
+    calls, parse = [], Q._reviews
+    monkeypatch.setattr(Q, "_reviews", lambda *args: calls.append(args) or parse(*args))
+    assert Q.analyze_reviews_with_saved_model(spark, sf0001).count() > 0 and len(calls) == 1

@@ -18,6 +18,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordloom.sources.task_files import files_for_spark, read_whole_files, task_address
+
 
 def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
     """Every line of the text files at ``paths`` as (path, line_no, value),
@@ -108,6 +110,21 @@ def read_named_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         F.coalesce("name", strange.cast("string")).alias("path"), "line_no", F.col("value").alias("line"))
 
 
+def read_submitted_lines(names: DataFrame, root: str) -> DataFrame:
+    """Every line of the files ``root`` + ``path``, for each ``path`` of ``names``, as (path,
+    line_no, line); missing files have no lines.  Tasks read small files whole, and Spark
+    cuts the others into splits."""
+    spark = names.sparkSession
+    address = task_address(spark, root)
+    if address is None:
+        return read_named_lines(spark, {r["path"]: root + r["path"] for r in names.select("path").distinct().collect()})
+    large = files_for_spark(names, address)
+    if not large:
+        return read_whole_files(names, address)
+    rest = names.join(spark.createDataFrame([(path,) for path in large], "path string"), "path", "left_anti")
+    return read_whole_files(rest, address).unionByName(read_named_lines(spark, {path: root + path for path in large}))
+
+
 def read_lines_below(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
     """Every line of the files below the folder ``root`` whose path in it is in the
     column ``path`` of ``names``, as (path, line_no, line); missing files have no lines.

@@ -35,7 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.operators import reviews as RV
 from wordloom.sources import review_io
-from wordloom.sources.text import few_listing_tasks, read_named_lines
+from wordloom.sources.task_files import task_address, write_parquet_folders
+from wordloom.sources.text import few_listing_tasks, read_submitted_lines
 
 MESSAGE_SCHEMA = ("client_id string, file_key int, path string, sent_at timestamp, "
                   "received_at timestamp, terminate boolean")
@@ -114,15 +115,15 @@ class ReviewService:
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         spark = self.spark
         key = list(RV.SUBMISSION_KEY)
+        terminated_before = False
+        control = self._previous("control", batch_id)
+        if control is not None:
+            terminated_before = control.limit(1).count() > 0
         fresh = messages.dropDuplicates(key)
         earlier = self._previous("registry", batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier.select(*key), key, "left_anti")
         rows = fresh.collect()
-        terminated_before = False
-        control = self._previous("control", batch_id)
-        if control is not None:
-            terminated_before = control.limit(1).count() > 0
         if self.until_terminate:
             rows, terminated = _accept_until_terminate(rows, terminated_before)
         else:
@@ -130,8 +131,9 @@ class ReviewService:
         registered = spark.createDataFrame(rows, MESSAGE_SCHEMA) if rows else \
             spark.createDataFrame([], MESSAGE_SCHEMA)
         self._write(registered, "registry", batch_id)
+        registered = spark.read.schema(registered.schema).parquet(f"{self.out.registry}/batch_id={batch_id}")
 
-        lines = read_named_lines(spark, {r["path"]: self.files_root + r["path"] for r in rows})
+        lines = read_submitted_lines(registered, self.files_root)
         # Lines of a few long files would else stay together, and so would their reviews.
         lines = lines.repartition(3 * spark.sparkContext.defaultParallelism)
         judged = RV.judge_lines(RV.assign_lines(registered, lines))
@@ -155,8 +157,13 @@ class ReviewService:
                      F.lit("/file_key="), F.col("file_key").cast("string")).alias("summary"))
         # One task writes a client's completions, and so one file; the number keeps Spark from
         # giving all clients to one task, as they have few bytes but a folder each.
-        self._write(completions.repartition(spark.sparkContext.defaultParallelism, "client_id"),
-                    "completions", batch_id, "client_id")
+        completions = (completions.repartition(spark.sparkContext.defaultParallelism, "client_id")
+                       .sortWithinPartitions("client_id"))
+        address = task_address(spark, f"{self.out.completions}/batch_id={batch_id}")
+        # Without rows, this only empties the folder.
+        self._write(completions.limit(0) if address else completions, "completions", batch_id, "client_id")
+        if address:
+            write_parquet_folders(completions, address, ["client_id"])
         if terminated and not terminated_before:
             self._write(spark.createDataFrame([(True,)], "terminated boolean"), "control", batch_id)
         self.state.terminated = self.state.terminated or terminated or terminated_before

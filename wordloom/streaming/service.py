@@ -119,6 +119,10 @@ class ReviewService:
         control = self._previous("control", batch_id)
         if control is not None:
             terminated_before = control.limit(1).count() > 0
+        if self.until_terminate and terminated_before:  # nothing is accepted any more
+            self.state.terminated = True
+            self.state.batches.append(batch_id)
+            return
         fresh = messages.dropDuplicates(key)
         earlier = self._previous("registry", batch_id)
         if earlier is not None:

@@ -1,6 +1,8 @@
 """Hand-checked cases on small rows built by the tests."""
 
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,6 +165,25 @@ def test_entity_tagging_matches_brute_force(spark):
         assert got[i] == brute_force_tags(t, phrases), t
 
 
+def test_time_of_tagging_does_not_grow_with_the_gazetteer(spark):
+    texts = spark.createDataFrame([("New " * 40_000 + "New Town Hall",)], "text string").repartition(1)
+
+    def seconds(others):
+        phrases = [("New Town", "LOCATION"), ("Hall", None)] + [(f"New w{i}", "PERSON") for i in range(others)]
+        tagged = A.tag_entities(texts, spark.createDataFrame(phrases, "phrase string, entity_type string"))
+        start = time.monotonic()
+        assert [tuple(e) for e in tagged.first()["entities"]] == [(40_000, "New", "LOCATION"), (40_001, "Town", "LOCATION")]
+        return time.monotonic() - start
+
+    seconds(20)
+    assert seconds(5000) < 5 * seconds(20) + 2
+
+
+def test_sentiment_without_lexicon_is_neutral(spark):
+    texts = spark.createDataFrame([("Good thing.",)], "text string")
+    assert A.score_sentiment(texts, spark.createDataFrame([], "word string, weight int")).first()["sentiment"] == "Neutral"
+
+
 def test_sentiment_negation_and_clamp(spark):
     lex = spark.createDataFrame([("good", 1), ("excellent", 2), ("bad", -1)], "word string, weight int")
     texts = ["Not good at all. excellent", "excellent excellent", "never bad", "nothing here",
